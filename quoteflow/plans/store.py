@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..session import new_work_dir
@@ -28,6 +29,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -40,14 +42,27 @@ class TableStore:
     def _reader(self):
         return self.spark.read.option("mergeSchema", "false")
 
+    def _remember(self, name: str, schema: T.StructType, *partition: tuple[str, T.DataType]) -> None:
+        fields = [f for f in schema.fields if f.name not in {p for p, _ in partition}]
+        fields += [T.StructField(p, dtype) for p, dtype in partition]
+        self._schemas[name] = T.StructType(fields)
+
+    def _scan(self, name: str) -> DataFrame:
+        """Read a table; a table written empty is read with the schema it was written with."""
+        reader = self._reader()
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(self.path(name))
+
     def exists(self, name: str) -> bool:
         try:
-            self._reader().parquet(self.path(name)).schema
+            self._scan(name).schema
             return True
         except AnalysisException:
             return False
 
     def overwrite(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
+        self._schemas.pop(name, None)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -61,6 +76,8 @@ class TableStore:
     def append_batch(self, df: DataFrame, name: str, batch_id: int,
                      partition_by: tuple[str, ...] = ()) -> None:
         """Append ``df`` as batch ``batch_id``; rerunning the batch replaces it."""
+        extra = [(p, df.schema[p].dataType) for p in partition_by]
+        self._remember(name, df.schema, (BATCH, T.IntegerType()), *extra)
         (
             df.withColumn(BATCH, F.lit(int(batch_id)))
             .write.mode("overwrite")
@@ -78,7 +95,7 @@ class TableStore:
         """
         if not self.exists(name):
             return None
-        df = self._reader().parquet(self.path(name))
+        df = self._scan(name)
         if BATCH in df.columns:
             if before_batch is not None:
                 df = df.where(F.col(BATCH) < before_batch)
@@ -89,6 +106,7 @@ class TableStore:
 
     def write_version(self, df: DataFrame, name: str, version: int) -> None:
         """Write ``df`` as version ``version`` (a rerun replaces that version only)."""
+        self._remember(name, df.schema, (VERSION, T.IntegerType()))
         (
             df.withColumn(VERSION, F.lit(int(version)))
             .write.mode("overwrite")
@@ -101,7 +119,7 @@ class TableStore:
         """The newest version at or below ``at_most`` (the newest overall if None)."""
         if not self.exists(name):
             return None
-        df = self._reader().parquet(self.path(name))
+        df = self._scan(name)
         if at_most is not None:
             df = df.where(F.col(VERSION) <= at_most)
         newest = df.agg(F.max(VERSION).alias("_v"))

@@ -25,3 +25,39 @@ from .models import (
     sma_daily,
     treechart,
 )
+from .ingest import (
+    api_error_rates,
+    decode_quote_messages,
+    encode_quote_messages,
+    failed_responses,
+    land_quotes,
+    landing_last_write,
+    message_daily_ohlc,
+    message_roundtrip,
+    parse_object_keys,
+    publish_polled_quotes,
+    response_kpi_snapshot,
+    rewritten_objects,
+    stamp_quotes,
+    undecodable_messages,
+)
+from .loads import (
+    advanced_cursors,
+    corrupt_objects,
+    effective_cursors,
+    late_objects,
+    load_counts,
+    load_new_quotes,
+    load_runs_replay,
+    raw_load_and_clean,
+    refresh_decision,
+    untracked_objects,
+)
+from .reports import (
+    approx_daily_median_price,
+    approx_distinct_market_times,
+    daily_tick_counts,
+    range_discrepancy,
+    silver_quality_report,
+    symbol_coverage,
+)
