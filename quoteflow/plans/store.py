@@ -69,8 +69,13 @@ class TableStore:
         writer.parquet(self.path(name))
 
     def overwrite_by_date(self, df: DataFrame, name: str, date_col: str = "trade_date") -> None:
-        """Rebuild partitioned by date, rows clustered by symbol within each file."""
-        laid_out = df.repartition(date_col).sortWithinPartitions(date_col, "symbol")
+        """Rebuild partitioned by date, rows clustered by symbol within each file.
+
+        Range partitioning on (date, symbol) gives each task a contiguous run of
+        dates, so each date folder gets few files, while a very large day is
+        still split across several tasks instead of landing in one.
+        """
+        laid_out = df.repartitionByRange(date_col, "symbol").sortWithinPartitions(date_col, "symbol")
         laid_out.write.mode("overwrite").partitionBy(date_col).parquet(self.path(name))
 
     def append_batch(self, df: DataFrame, name: str, batch_id: int,

@@ -61,3 +61,12 @@ from .reports import (
     silver_quality_report,
     symbol_coverage,
 )
+from .incremental import (
+    indicators_incremental,
+    kpi_history_incremental,
+    ohlc_daily_incremental,
+    silver_by_trade_date,
+    silver_incremental,
+    silver_rerun_after_stop,
+    touched_bars,
+)
