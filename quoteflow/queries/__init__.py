@@ -70,3 +70,14 @@ from .incremental import (
     silver_rerun_after_stop,
     touched_bars,
 )
+from .streams import (
+    land_quote_stream,
+    minute_refresh_schedule,
+    refresh_gold,
+    stream_daily_polls,
+    stream_decode_messages,
+    stream_end_to_end,
+    stream_kpi_history,
+    stream_load_cursor,
+    stream_silver_upsert,
+)
