@@ -26,9 +26,9 @@ _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-# The parser renders a bare NaN / Infinity token as quoted text.
-_QUOTED_SPECIAL = r'^"([+-]?(NaN|Infinity|INF))"$'
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# The parser renders a bare NaN / Infinity token as that token in quotes.
+_QUOTED_SPECIALS = ['"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"', '"INF"', '"-INF"', '"+INF"']
+_JSON_SPACE = " \t\n\r"
 
 
 def parse_body(body: Column) -> Column:
@@ -38,12 +38,13 @@ def parse_body(body: Column) -> Column:
 
 def is_json_object(body: Column, parsed: Column) -> Column:
     """True when ``body`` is one JSON object (``{}`` included)."""
-    shaped = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
+    trimmed = F.btrim(body, F.lit(_JSON_SPACE))
+    shaped = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
     return F.coalesce(shaped & parsed["_corrupt"].isNull(), F.lit(False))
 
 
 def _number_text(text: Column) -> Column:
-    return F.regexp_replace(text, _QUOTED_SPECIAL, "$1")
+    return F.when(text.isin(*_QUOTED_SPECIALS), F.btrim(text, F.lit('"'))).otherwise(text)
 
 
 def as_double(text: Column) -> Column:
@@ -52,12 +53,17 @@ def as_double(text: Column) -> Column:
 
 
 def as_whole(text: Column) -> Column:
-    """Field text to a whole number; fractions round half away from zero."""
+    """Field text to a whole number; fractions round half away from zero.
+
+    An integer text is taken exactly; anything else numeric is read as a double
+    and rounded (``round`` on doubles rounds halves away from zero).
+    """
     clean = _number_text(text)
-    exact = clean.try_cast("bigint")
     approx = clean.try_cast("double")
-    rounded = F.when(~F.isnan(approx) & (F.abs(approx) < F.lit(9.2e18)), F.round(approx, 0))
-    return F.when(clean.rlike(_INTEGER_TEXT), exact).otherwise(rounded.try_cast("bigint"))
+    exact = clean.try_cast("bigint")
+    finite = ~F.isnan(approx) & (F.abs(approx) < F.lit(9.2e18))
+    return F.when(exact.isNotNull() & (approx == exact), exact).when(
+        finite, F.round(approx, 0).try_cast("bigint"))
 
 
 def string_field(variant: Column) -> Column:

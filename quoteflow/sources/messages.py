@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.jsonfields import is_json_object, parse_body, quote_fields, quote_json
+from ..functions.rows import rows_where
 from ..schemas import RAW_FIELDS
 
 QUOTE_TOPIC = "stock-quotes"
@@ -50,24 +51,22 @@ def with_decoding(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Quote records from decodable messages, with the message columns in ``keep``."""
-    ok = with_decoding(messages).where(F.col("_reason").isNull())
-    return ok.select(*keep, *quote_fields(F.col("_j")))
+    tagged = with_decoding(messages)
+    return rows_where(tagged, F.col("_reason").isNull(), *[F.col(k).alias(k) for k in keep],
+                      *quote_fields(F.col("_j")))
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become quote records, with the reason."""
-    bad = with_decoding(messages).where(F.col("_reason").isNotNull())
-    return bad.select("partition", "offset", "timestamp", F.col("_reason").alias("reason"))
+    tagged = with_decoding(messages)
+    return rows_where(tagged, F.col("_reason").isNotNull(), F.col("partition").alias("partition"),
+                      F.col("offset").alias("offset"), F.col("timestamp").alias("timestamp"),
+                      F.col("_reason").alias("reason"))
 
 
 def split_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")):
     """``(decoded, quarantined)`` from one pass of decoding."""
-    tagged = with_decoding(messages)
-    good = tagged.where(F.col("_reason").isNull()).select(*keep, *quote_fields(F.col("_j")))
-    bad = tagged.where(F.col("_reason").isNotNull()).select(
-        "partition", "offset", "timestamp", F.col("_reason").alias("reason")
-    )
-    return good, bad
+    return decode_messages(messages, keep), undecodable_messages(messages)
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = QUOTE_TOPIC,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonfields import as_double, as_whole, is_json_object, parse_body
+from ..functions.rows import rows_where
 from ..schemas import PRICE_FIELDS, RAW_FIELDS
 
 
@@ -30,13 +31,15 @@ def stamp_quotes(responses: DataFrame) -> DataFrame:
     Prices and ``t`` are read from the body; ``symbol`` and ``fetched_at`` always
     come from the response row, replacing body fields of those names.
     """
-    ok = classify_responses(responses).where(F.col("_outcome") == "stamped")
+    tagged = classify_responses(responses)
     j = F.col("_j")
-    return ok.select(
+    return rows_where(
+        tagged,
+        F.col("_outcome") == "stamped",
         *[as_double(j[name]).alias(name) for name in PRICE_FIELDS],
         as_whole(j["t"]).alias("t"),
-        "symbol",
-        "fetched_at",
+        F.col("symbol").alias("symbol"),
+        F.col("fetched_at").alias("fetched_at"),
     ).select(*RAW_FIELDS)
 
 
