@@ -106,10 +106,12 @@ def write_landing(records: DataFrame, path: str, batch_id: int | None = None) ->
         "offset",
         quote_json().alias("body"),
     )
-    writer = out
+    # Range partitioning keeps each task on a contiguous run of symbols (few
+    # files per folder) while a hot symbol is still split across tasks.
+    writer = out.repartitionByRange("prefix", "object_key")
     cols = ["prefix"]
     if batch_id is not None:
-        writer = out.withColumn("batch", F.lit(batch_id))
+        writer = writer.withColumn("batch", F.lit(batch_id))
         cols = ["prefix", "batch"]
     (
         writer.write.mode("overwrite" if batch_id is not None else "append")
