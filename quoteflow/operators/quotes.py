@@ -44,7 +44,8 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def is_valid(df: DataFrame | None = None) -> Column:
+def is_valid() -> Column:
+    """Validity of a raw row (see ``valid_quote``)."""
     return valid_quote(F.col("c"), F.col("pc"), F.col("o"), F.col("h"), F.col("l"))
 
 

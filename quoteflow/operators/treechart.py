@@ -25,8 +25,8 @@ def treechart(silver: DataFrame) -> DataFrame:
     mu = F.sum(F.col("n") * F.col("mean")).over(per_symbol) / total_n
     merged = days.withColumn("_mu", mu).withColumn("_N", total_n)
     stats = merged.groupBy("symbol").agg(
-        F.first("_mu").alias("mu"),
-        F.first("_N").alias("N"),
+        F.max("_mu").alias("mu"),
+        F.max("_N").alias("N"),
         (F.sum("m2") + F.sum(F.col("n") * (F.col("mean") - F.col("_mu")) ** 2)).alias("M2"),
     )
     latest = days.agg(F.max("trade_date").alias("_max_day"))

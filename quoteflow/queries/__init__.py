@@ -57,6 +57,7 @@ from .reports import (
     approx_daily_median_price,
     approx_distinct_market_times,
     daily_tick_counts,
+    fetch_lag_daily,
     range_discrepancy,
     silver_quality_report,
     symbol_coverage,

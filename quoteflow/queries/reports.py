@@ -8,7 +8,7 @@ from ..operators import bars as B
 from ..operators import quotes as Q
 from ..operators import reports as R
 from ..sources.tables import read_table
-from .common import raw, silver
+from .common import raw, rounded, silver
 
 
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +42,8 @@ def approx_distinct_market_times(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_median_price(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median tick price per symbol and New York date."""
     return B.daily_median(silver(spark, folder))
+
+
+def fetch_lag_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and New York date: clean ticks, stale ticks and fetch lag."""
+    return rounded(R.fetch_lag_daily(silver(spark, folder)), "mean_lag_seconds")
