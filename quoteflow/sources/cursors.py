@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonfields import is_json_object, parse_body, quote_fields
+from ..functions.rows import rows_where
 from .landing import key_symbol, key_timestamp
 
 NO_SYMBOL_PREFIX = "None"
@@ -65,8 +66,9 @@ def classify_listing(listing: DataFrame, tracked_symbols: DataFrame, cursors: Da
 
 def new_rows(classified: DataFrame) -> DataFrame:
     """Readable new objects as raw rows: key, landed second and the ten fields."""
-    ok = classified.where((F.col("_status") == "new") & F.col("_readable"))
-    return ok.select("object_key", "landed_ts", *quote_fields(F.col("_j")))
+    cond = (F.col("_status") == "new") & F.col("_readable")
+    return rows_where(classified, cond, F.col("object_key").alias("object_key"),
+                      F.col("landed_ts").alias("landed_ts"), *quote_fields(F.col("_j")))
 
 
 def late_objects(classified: DataFrame) -> DataFrame:
@@ -83,9 +85,9 @@ def corrupt_objects(classified: DataFrame) -> DataFrame:
         .when(status == "bad_name", F.lit("bad_name"))
         .when((status == "new") & ~F.col("_readable"), F.lit("unreadable"))
     )
-    return classified.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "object_key", "reason", "body"
-    )
+    tagged = classified.withColumn("reason", reason)
+    return rows_where(tagged, F.col("reason").isNotNull(), F.col("object_key").alias("object_key"),
+                      F.col("reason").alias("reason"), F.col("body").alias("body"))
 
 
 def advance_cursors(cursors: DataFrame, classified: DataFrame) -> DataFrame:
