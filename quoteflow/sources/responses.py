@@ -45,8 +45,10 @@ def stamp_quotes(responses: DataFrame) -> DataFrame:
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """Every response that gives no quote, with the kind of failure."""
-    bad = classify_responses(responses).where(F.col("_outcome") != "stamped")
-    return bad.select("symbol", "fetched_at", "status", F.col("_outcome").alias("reason"))
+    tagged = classify_responses(responses)
+    return rows_where(tagged, F.col("_outcome") != "stamped", F.col("symbol").alias("symbol"),
+                      F.col("fetched_at").alias("fetched_at"), F.col("status").alias("status"),
+                      F.col("_outcome").alias("reason"))
 
 
 def error_rates(responses: DataFrame) -> DataFrame:
