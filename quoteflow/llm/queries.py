@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import exact, secrets
+from . import exact, packing, secrets
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,9 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def _by_start(a, b):
     """Order of spans by start alone; spans of known forms at one start keep their order."""
     return F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every tokenised document lies in the packed sequences."""
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"))
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
