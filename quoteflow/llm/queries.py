@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import exact, packing, secrets
+from . import exact, language, packing, secrets
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every tokenised document lies in the packed sequences."""
     pieces = packing.token_pieces(read_table(spark, folder, "documents"))
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a third of them, chosen by id, is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.train_languages(docs.where(~held_out))
+    found = language.identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
