@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import exact, language, packing, secrets
+from . import exact, language, neardup, packing, secrets
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +50,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train_languages(docs.where(~held_out))
     found = language.identify_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document; the smallest id of each group is kept."""
+    found = neardup.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
