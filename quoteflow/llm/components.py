@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
+def merge_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join tables that grow with the input by sorting both.
+
+    In loops and long jobs this keeps small inputs from becoming many broadcasts, each of which
+    would stay in the driver's memory until the job ends.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every end of ``edges(a, b)``; a component is its smallest id.
 
@@ -27,15 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         near = near.unionByName(near.select("a", F.col("a").alias("b")))
         joined = near.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("to")).checkpoint()
         labels = (
-            labels.join(joined.withColumnRenamed("a", "top"), "top", "left")
+            merge_join(labels, joined.withColumnRenamed("a", "top"), "top", "left")
             .select("id", F.coalesce("to", "top").alias("top"))
             .checkpoint()
         )
-        edges = (
-            edges.join(joined, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
-            .join(joined, "a").select(F.col("x").alias("a"), F.col("to").alias("b"))
-            .where("a <> b").distinct().checkpoint()
-        )
+        halfway = merge_join(edges, joined, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
+        edges = merge_join(halfway, joined, "a").select(F.col("x").alias("a"), F.col("to").alias("b"))
+        edges = edges.where("a <> b").distinct().checkpoint()
         left = not edges.isEmpty()
     smallest = labels.groupBy("top").agg(F.min("id").alias("component"))
-    return labels.join(smallest, "top").select("id", "component")
+    return merge_join(labels, smallest, "top").select("id", "component")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .components import connected_components
+from .components import connected_components, merge_join
 from .words import Words, mix, slices, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -89,14 +89,11 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, similarity: tuple[int, int]
     Sets are built only for documents that are in a pair.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
+    texts = merge_join(docs.select(F.col("doc_id").alias("id"), "text"), wanted, "id", "left_semi")
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = texts.mapInArrow(_sets, f"id {kind}, shingles binary")
-    both = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .select("a", "b", "x", "y")
-    )
+    both = merge_join(pairs, sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    both = merge_join(both, sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
     return both.mapInArrow(partial(_confirmed, similarity=similarity), f"a {kind}, b {kind}")
 
 
@@ -110,7 +107,7 @@ def post_rarest(signed: DataFrame, matches: int = MATCHES) -> DataFrame:
     """
     values = signed.select("id", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = values.join(shared, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("found"))
+    ranked = merge_join(values, shared, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("found"))
     room = F.greatest(F.size("found") - (matches - 1), F.lit(0))
     return ranked.select("id", F.explode(F.slice("found", F.lit(1), room)).alias("f")).select("id", "f.value")
 
@@ -118,19 +115,15 @@ def post_rarest(signed: DataFrame, matches: int = MATCHES) -> DataFrame:
 def matching_pairs(pairs: DataFrame, signed: DataFrame, matches: int = MATCHES) -> DataFrame:
     """The ``pairs(a, b)`` that agree in at least ``matches`` coordinates."""
     agree = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, e: n + e)
-    return (
-        pairs.join(signed.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a")
-        .join(signed.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
-        .withColumn("agree", agree)
-        .where(F.col("agree") >= matches)
-        .select("a", "b", "agree")
-    )
+    both = merge_join(pairs, signed.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a")
+    both = merge_join(both, signed.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
+    return both.withColumn("agree", agree).where(F.col("agree") >= matches).select("a", "b", "agree")
 
 
 def _leader_pairs(posted: DataFrame, signed: DataFrame) -> DataFrame:
     """For each document the leader that agrees most with it, one leader being drawn for each value."""
     leaders = posted.groupBy("value").agg(F.min_by("id", F.xxhash64("id", "value")).alias("b"))
-    pairs = posted.join(leaders, "value").select(F.col("id").alias("a"), "b").where("a <> b")
+    pairs = merge_join(posted, leaders, "value").select(F.col("id").alias("a"), "b").where("a <> b")
     counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
     few = counted.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, 4).alias("top"))
     found = matching_pairs(few.select("a", F.explode("top.b").alias("b")), signed)
@@ -143,13 +136,13 @@ def _open_pairs(posted: DataFrame, groups: DataFrame) -> DataFrame:
     Under each value, members of the largest component are only paired with the others, so a
     group that is already joined costs nothing however large it is.
     """
-    members = posted.join(groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
+    members = merge_join(posted, groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
     sizes = members.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("value").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    members = members.join(main, "value").checkpoint()
+    members = merge_join(members, main, "value").checkpoint()
     others = members.where("component <> main").select("value", F.col("id").alias("a"), F.col("component").alias("of"))
     return (
-        members.join(others, "value").where("component <> of")
+        merge_join(members, others, "value").where("component <> of")
         .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
     )
 
@@ -181,7 +174,7 @@ def near_duplicates(docs: DataFrame, matches: int = MATCHES, similarity: tuple[i
     links = confirm_pairs(_leader_pairs(posted, sets).checkpoint(), docs, similarity).checkpoint()
     rest = matching_pairs(_open_pairs(posted, connected_components(links)), sets, matches).checkpoint()
     links = links.unionByName(confirm_pairs(rest.select("a", "b"), docs, similarity))
-    named = sets.join(connected_components(links), "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
-    return signed.drop("signature").join(named, key, "left").select(
+    named = merge_join(sets, connected_components(links), "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
+    return merge_join(signed.drop("signature"), named, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
