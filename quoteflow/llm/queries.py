@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import exact, language, neardup, packing, secrets
+from . import exact, language, neardup, packing, repeats, secrets
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +56,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document; the smallest id of each group is kept."""
     found = neardup.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that also occur elsewhere."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
