@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import exact, language, neardup, packing, repeats, secrets
+from . import contamination, exact, language, lines, neardup, packing, pages, repeats, secrets
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +62,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that also occur elsewhere."""
     found = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    return contamination.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    found = pages.main_text(read_table(spark, folder, "pages"))
+    return found.select("*", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document are common ones, and a digest of the text without them."""
+    docs = read_table(spark, folder, "documents")
+    found = lines.drop_repeated_lines(docs.select("doc_id", "text"))
+    return found.select("doc_id", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
