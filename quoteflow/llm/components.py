@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import new_work_dir
 
 
 def merge_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -17,6 +17,17 @@ def merge_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> Dat
     return left.join(right.hint("merge"), on, how)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a Parquet table in the folder that the cluster shares.
+
+    Unlike a checkpoint this also forgets the estimated size.  In a loop of joins the estimate
+    would be squared each round, until the number itself no longer fits in the driver's memory.
+    """
+    path = new_work_dir(df.sparkSession, "part")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every end of ``edges(a, b)``; a component is its smallest id.
 
@@ -25,8 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     whether edges are left goes to the driver.  Loops and repeated edges do no harm; an empty
     graph gives an empty result.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    edges = stored(edges.select("a", "b").where("a <> b").distinct())
     labels = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("top", F.col("id"))
     left = not edges.isEmpty()
     turn = 0
@@ -34,15 +44,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         turn += 1
         near = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         near = near.unionByName(near.select("a", F.col("a").alias("b")))
-        joined = near.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("to")).checkpoint()
-        labels = (
-            merge_join(labels, joined.withColumnRenamed("a", "top"), "top", "left")
-            .select("id", F.coalesce("to", "top").alias("top"))
-            .checkpoint()
-        )
+        joined = near.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("to"))
+        joined = stored(joined)
+        labels = merge_join(labels, joined.withColumnRenamed("a", "top"), "top", "left")
+        labels = stored(labels.select("id", F.coalesce("to", "top").alias("top")))
         halfway = merge_join(edges, joined, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
         edges = merge_join(halfway, joined, "a").select(F.col("x").alias("a"), F.col("to").alias("b"))
-        edges = edges.where("a <> b").distinct().checkpoint()
+        edges = stored(edges.where("a <> b").distinct())
         left = not edges.isEmpty()
     smallest = labels.groupBy("top").agg(F.min("id").alias("component"))
     return merge_join(labels, smallest, "top").select("id", "component")
