@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 from ..schemas import PRICE_FIELDS, RAW_FIELDS
 
 # Every field as text; ``symbol`` as a variant so its JSON type stays visible.
-_BODY_SCHEMA = (
-    ", ".join(f"{name} string" for name in PRICE_FIELDS)
-    + ", t string, symbol variant, fetched_at string, _corrupt string"
-)
+_BODY_FIELDS = ",".join(f"{name}:string" for name in PRICE_FIELDS) + ",t:string,symbol:variant,fetched_at:string"
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowNonNumericNumbers": "true",
     "allowSingleQuotes": "false",
 }
@@ -32,15 +28,21 @@ _JSON_SPACE = " \t\n\r"
 
 
 def parse_body(body: Column) -> Column:
-    """Parse JSON text into a struct of field texts plus ``_corrupt``."""
-    return F.from_json(body, _BODY_SCHEMA, _JSON_OPTIONS)
+    """Parse JSON text into a struct of field texts; NULL unless it holds exactly one object.
+
+    The parser ignores text after a first object, so the body is read as the items of an
+    array, where such text is an error or a second item.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{_BODY_FIELDS}>>", _JSON_OPTIONS)
+    only = F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
     """True when ``body`` is one JSON object (``{}`` included)."""
     trimmed = F.btrim(body, F.lit(_JSON_SPACE))
     shaped = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-    return F.coalesce(shaped & parsed["_corrupt"].isNull(), F.lit(False))
+    return F.coalesce(shaped & parsed.isNotNull(), F.lit(False))
 
 
 def _number_text(text: Column) -> Column:
@@ -48,8 +50,13 @@ def _number_text(text: Column) -> Column:
 
 
 def as_double(text: Column) -> Column:
-    """Field text to double: numbers and numeric strings read, the rest NULL."""
-    return _number_text(text).try_cast("double")
+    """Field text to double: numbers and numeric strings read, the rest NULL.
+
+    Casts also read the suffixes of typed literals, such as ``12d``; those aren't numbers here.
+    """
+    clean = F.btrim(_number_text(text))
+    typed = F.lower(F.right(clean, F.lit(1))).isin("d", "f") & ~F.lower(clean).isin("inf", "+inf", "-inf")
+    return F.when(~typed, clean.try_cast("double"))
 
 
 def as_whole(text: Column) -> Column:
@@ -59,7 +66,7 @@ def as_whole(text: Column) -> Column:
     and rounded (``round`` on doubles rounds halves away from zero).
     """
     clean = _number_text(text)
-    approx = clean.try_cast("double")
+    approx = as_double(text)
     exact = clean.try_cast("bigint")
     finite = ~F.isnan(approx) & (F.abs(approx) < F.lit(9.2e18))
     return F.when(exact.isNotNull() & (approx == exact), exact).when(

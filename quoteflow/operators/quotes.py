@@ -74,11 +74,10 @@ def clean_quotes(raw: DataFrame, existing: DataFrame | None = None, tz: str = NE
     With ``existing`` (stored silver), keys already stored are removed first, so
     the first stored version of a key is never replaced.
     """
-    rows = keyed_rows(raw)
+    newest = newest_per_key(keyed_rows(raw))  # first, so that copies of a key never meet in one task
     if existing is not None:
         stored = existing.select("symbol", F.col("market_timestamp_raw").alias("t"))
-        rows = rows.join(stored, KEY, "left_anti")
-    newest = newest_per_key(rows)
+        newest = newest.join(stored, KEY, "left_anti")
     return typed_silver(newest.where(is_valid()), tz)
 
 

@@ -58,7 +58,9 @@ class TableStore:
         try:
             self._scan(name).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
 
     def overwrite(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -73,9 +75,11 @@ class TableStore:
 
         Range partitioning on (date, symbol) gives each task a contiguous run of
         dates, so each date folder gets few files, while a very large day is
-        still split across several tasks instead of landing in one.
+        still split across several tasks instead of landing in one.  The number of tasks is
+        stated, or a small table would be merged into one task that writes every folder.
         """
-        laid_out = df.repartitionByRange(date_col, "symbol").sortWithinPartitions(date_col, "symbol")
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = df.repartitionByRange(tasks, date_col, "symbol").sortWithinPartitions(date_col, "symbol")
         laid_out.write.mode("overwrite").partitionBy(date_col).parquet(self.path(name))
 
     def append_batch(self, df: DataFrame, name: str, batch_id: int,

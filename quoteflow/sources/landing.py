@@ -108,7 +108,9 @@ def write_landing(records: DataFrame, path: str, batch_id: int | None = None) ->
     )
     # Range partitioning keeps each task on a contiguous run of symbols (few
     # files per folder) while a hot symbol is still split across tasks.
-    writer = out.repartitionByRange("prefix", "object_key")
+    # A stated number of tasks also keeps a small batch from being written by one.
+    tasks = int(out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = out.repartitionByRange(tasks, "prefix", "object_key")
     cols = ["prefix"]
     if batch_id is not None:
         writer = writer.withColumn("batch", F.lit(batch_id))
@@ -116,11 +118,15 @@ def write_landing(records: DataFrame, path: str, batch_id: int | None = None) ->
     (
         writer.write.mode("overwrite" if batch_id is not None else "append")
         .option("partitionOverwriteMode", "dynamic")
+        .option("timestampFormat", WRITE_TIME)
         .partitionBy(*cols)
         .json(path)
     )
 
 
+# Full precision: of two writes within a millisecond the later one must still win.
+WRITE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 LANDED_FILE_SCHEMA = T.StructType(
     [
         T.StructField("object_key", T.StringType()),
@@ -144,6 +150,7 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     files = (
         spark.read.schema(LANDED_FILE_SCHEMA)
         .option("basePath", path)
+        .option("timestampFormat", WRITE_TIME)
         .option("recursiveFileLookup", "false")
         .json(path)
     )

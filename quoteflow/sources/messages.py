@@ -78,7 +78,6 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = QUOTE_T
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
         .load()
     )
 
