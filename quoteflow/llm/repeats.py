@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .components import merge_join
+from .components import merge_join, stored
 from .words import Words, mix, slices, window_hashes, word_hashes
 
 WINDOW = 35
@@ -86,10 +86,12 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, prefix: int) -> Ite
                 names[0].append(window_hashes(own, window)[at])
                 names[1].append(window_hashes(mix(own, 9), window)[at])
             rows = np.repeat(np.arange(part.num_rows), [len(f) for f in found])
+            rows = pa.array(rows)
             column = lambda parts: pa.array(np.concatenate(parts).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part["id"].take(pa.array(rows)), pa.array(np.concatenate(found).astype(np.int32)), column(names[0]), column(names[1])],
-                names=["id", "at", "name_a", "name_b"],
+                [part["id"].take(rows), part["copies"].take(rows), pa.array(np.concatenate(found).astype(np.int32)),
+                 column(names[0]), column(names[1])],
+                names=["id", "copies", "at", "name_a", "name_b"],
             )
 
 
@@ -114,12 +116,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX
     listed = groups.select("id", "copies", F.explode("prefixes").alias("prefix"))
     shared = listed.groupBy("prefix").agg(F.sum("copies").alias("n")).where("n > 1").select("prefix")
     wanted = merge_join(listed, shared, "prefix").groupBy("id").agg(F.collect_set("prefix").alias("shared"), F.first("copies").alias("copies"))
-    found = merge_join(texts.withColumnRenamed("doc_id", "id"), wanted, "id").select("id", "text", "shared")
-    places = found.mapInArrow(partial(_windows, window=window, prefix=prefix), f"id {kind}, at int, name_a long, name_b long").checkpoint()
+    found = merge_join(texts.withColumnRenamed("doc_id", "id"), wanted, "id").select("id", "copies", "text", "shared")
+    places = found.mapInArrow(partial(_windows, window=window, prefix=prefix), f"id {kind}, copies long, at int, name_a long, name_b long")
+    places = stored(places)
     names = ["name_a", "name_b"]
-    weighed = merge_join(places, groups.where("copies > 1").select("id", "copies"), "id", "left")
-    deep = weighed.groupBy(*names).agg(F.sum(F.coalesce("copies", F.lit(1))).alias("n")).where("n > 1").select(*names)
-    starts = merge_join(places, deep, names).groupBy("id").agg(F.collect_list("at").alias("starts"))
+    deep = places.groupBy(*names).agg(F.sum("copies").alias("n")).where("n > 1").select(*names)
+    starts = merge_join(places.drop("copies"), deep, names).groupBy("id").agg(F.collect_list("at").alias("starts"))
     whole = merge_join(profiles.drop("prefixes"), groups.where("copies > 1").select(*key, F.lit(True).alias("whole")), key, "left")
     return merge_join(whole, starts.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("whole", F.lit(False)).alias("whole"), "starts"
