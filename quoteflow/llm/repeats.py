@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +73,10 @@ def _profiles(batches: Iterator[pa.RecordBatch], window: int, prefix: int) -> It
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int, prefix: int) -> Iterator[pa.RecordBatch]:
-    """Two hashes and the place of every window whose chosen prefix is shared."""
+    """Name and place of every window whose chosen prefix is shared.
+
+    A name has 96 bits: among 10^13 windows, two different ones share it with a chance under 0.1 %.
+    """
     for batch in batches:
         for part in slices(batch):
             words = Words(part["text"])
@@ -87,10 +91,9 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, prefix: int) -> Ite
                 names[1].append(window_hashes(mix(own, 9), window)[at])
             rows = np.repeat(np.arange(part.num_rows), [len(f) for f in found])
             rows = pa.array(rows)
-            column = lambda parts: pa.array(np.concatenate(parts).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part["id"].take(rows), part["copies"].take(rows), pa.array(np.concatenate(found).astype(np.int32)),
-                 column(names[0]), column(names[1])],
+                 pa.array(np.concatenate(names[0]).view(np.int64)), pa.array((np.concatenate(names[1]) >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                 names=["id", "copies", "at", "name_a", "name_b"],
             )
 
@@ -112,17 +115,18 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX
     ).checkpoint()
     key = ["print_a", "print_b", "n_words"]
     long = profiles.where(F.col("n_words") >= window)
-    groups = long.groupBy(*key, "prefixes").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    groups = long.groupBy(*key, "prefixes").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     listed = groups.select("id", "copies", F.explode("prefixes").alias("prefix"))
     shared = listed.groupBy("prefix").agg(F.sum("copies").alias("n")).where("n > 1").select("prefix")
     wanted = merge_join(listed, shared, "prefix").groupBy("id").agg(F.collect_set("prefix").alias("shared"), F.first("copies").alias("copies"))
     found = merge_join(texts.withColumnRenamed("doc_id", "id"), wanted, "id").select("id", "copies", "text", "shared")
-    places = found.mapInArrow(partial(_windows, window=window, prefix=prefix), f"id {kind}, copies long, at int, name_a long, name_b long")
+    places = found.mapInArrow(partial(_windows, window=window, prefix=prefix), f"id {kind}, copies long, at int, name_a long, name_b int")
     places = stored(places)
     names = ["name_a", "name_b"]
     deep = places.groupBy(*names).agg(F.sum("copies").alias("n")).where("n > 1").select(*names)
     starts = merge_join(places.drop("copies"), deep, names).groupBy("id").agg(F.collect_list("at").alias("starts"))
-    whole = merge_join(profiles.drop("prefixes"), groups.where("copies > 1").select(*key, F.lit(True).alias("whole")), key, "left")
+    twins = long.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    whole = merge_join(profiles.drop("prefixes"), twins.select(*key, F.lit(True).alias("whole")), key, "left")
     return merge_join(whole, starts.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("whole", F.lit(False)).alias("whole"), "starts"
     )
@@ -130,22 +134,25 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX
 
 def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, removed = [], []
-        for text, whole, starts in zip(batch["text"], batch["whole"].to_pylist(), batch["starts"]):
-            words = Words(pa.array([text.as_py()], pa.string()))
-            stays = np.full(len(words.codes), not whole)
-            if starts.is_valid and not whole:
-                edge = np.zeros(len(stays) + 1, np.int64)
-                at = starts.values.to_numpy(zero_copy_only=False)
-                np.add.at(edge, at, 1)
-                np.add.at(edge, at + window, -1)
-                stays = np.cumsum(edge[:-1]) == 0
-            kept.append(" ".join(words.distinct.take(pa.array(words.codes[stays])).to_pylist()))
-            removed.append(int((~stays).sum()))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["n_words"], pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-            names=["doc_id", "n_words", "n_removed", "kept"],
-        )
+        for part in slices(batch):
+            words = Words(part["text"])
+            stays = np.ones(len(words.codes), bool)
+            for end, count, whole, starts in zip(words.ends, words.counts, part["whole"].to_pylist(), part["starts"]):
+                if whole:
+                    stays[end - count : end] = False
+                elif starts.is_valid:
+                    edge = np.zeros(count + 1, np.int64)
+                    at = starts.values.to_numpy(zero_copy_only=False)
+                    np.add.at(edge, at, 1)
+                    np.add.at(edge, at + window, -1)
+                    stays[end - count : end] = np.cumsum(edge[:-1]) == 0
+            left = np.r_[0, np.cumsum(stays)]
+            bounds = np.r_[0, left[words.ends]]
+            kept = pa.ListArray.from_arrays(bounds.astype(np.int32), words.distinct.take(pa.array(words.codes[stays])))
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["n_words"], pa.array(words.counts - np.diff(bounds), pa.int64()), pc.binary_join(kept, " ")],
+                names=["doc_id", "n_words", "n_removed", "kept"],
+            )
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
