@@ -130,21 +130,64 @@ def _leader_pairs(posted: DataFrame, signed: DataFrame) -> DataFrame:
     return found.groupBy("a").agg(F.max_by("b", "agree").alias("b"))
 
 
-def _open_pairs(posted: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a value but aren't in one component yet.
-
-    Under each value, members of the largest component are only paired with the others, so a
-    group that is already joined costs nothing however large it is.
-    """
-    members = merge_join(posted, groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
+def _open_members(posted: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings under values that more than one component has, with the largest of them as ``main``."""
+    members = merge_join(posted, groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = members.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("value").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    members = merge_join(members, main, "value").checkpoint()
-    others = members.where("component <> main").select("value", F.col("id").alias("a"), F.col("component").alias("of"))
-    return (
-        merge_join(members, others, "value").where("component <> of")
-        .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    )
+    return merge_join(members, main.drop("parts"), "value")
+
+
+def _listed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            sets = shingle_sets(part["text"])
+            sizes = np.array([len(s) for s in sets], np.int64)
+            marks = np.array([mix(s, 102).sum(dtype=np.uint64) for s in sets], np.uint64)
+            every = np.concatenate(sets).view(np.int64)
+            lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(every))
+            yield pa.RecordBatch.from_arrays(
+                [part["id"], pa.array(marks.view(np.int64)), pa.array(sizes), lists], names=["id", "mark", "size", "shingles"]
+            )
+
+
+def post_shingles(texts: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
+    """Postings ``(id, size, place, value)`` of the rarest shingles of ``texts(id, text)``.
+
+    ``place`` counts the rarer shingles of the same text, those of no other text included.  No text
+    that is similar enough can have its first common shingle further on than the last place posted.
+    """
+    part, whole = similarity
+    kind = texts.schema["id"].dataType.simpleString()
+    sets = texts.mapInArrow(_listed_sets, f"id {kind}, mark long, size long, shingles array<long>")
+    values = sets.select("id", "mark", "size", F.explode("shingles").alias("value"))
+    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = merge_join(values, shared, "value").groupBy("id", "mark", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "value"))).alias("found"))
+    placed = ranked.select("id", "size", (F.col("size") - F.size("found")).alias("alone"), F.posexplode("found"))
+    placed = placed.select("id", "size", (F.col("alone") + F.col("pos")).alias("place"), "col.value")
+    return placed.where((F.col("size") - F.col("place")) * whole >= F.col("size") * part)
+
+
+def _open_pairs(posted: DataFrame, groups: DataFrame, docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs that may be similar enough but aren't in one component yet.
+
+    Only documents that share a posted value with another component are looked at.  In a large
+    group of edited copies most of those differ too much from each other, so they are paired by
+    their rarest shingles: from the place of the first common one on, both sets must still hold
+    enough.  Under each shingle, members of the largest component are only paired with the
+    others, so a group that is already joined costs nothing however large it is.
+    """
+    part, whole = similarity
+    wanted = _open_members(posted, groups).select("id").distinct()
+    texts = merge_join(docs.select(F.col("doc_id").alias("id"), "text"), wanted, "id", "left_semi")
+    members = _open_members(post_shingles(texts, similarity), groups).checkpoint()
+    others = members.where("component <> main").select(
+        F.col("value").alias("v"), F.col("id").alias("a"), F.col("component").alias("of"), F.col("size").alias("s"), F.col("place").alias("p"))
+    rest = F.least(F.col("size") - F.col("place"), F.col("s") - F.col("p"))
+    enough = rest * (part + whole) >= (F.col("size") + F.col("s")) * part
+    found = merge_join(members, others, (F.col("value") == F.col("v")) & (F.col("component") != F.col("of")) & enough)
+    return found.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, matches: int = MATCHES, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
@@ -157,7 +200,7 @@ def near_duplicates(docs: DataFrame, matches: int = MATCHES, similarity: tuple[i
     Equal sets are merged first.  The others are posted under the coordinates of their
     MinHash signatures and compared where they meet.  A first pass links each document to one other,
     which joins most of every group; a second pass takes all candidate pairs that are still in
-    different components.  Both confirm links on the full sets.
+    different components and whose rarest shingles allow the similarity.  Both confirm links on the full sets.
 
     A NULL text, an empty one and one without words have no shingles and are linked with
     nothing.  Rows that repeat a ``doc_id`` count as one document with several texts.  Other
@@ -172,7 +215,8 @@ def near_duplicates(docs: DataFrame, matches: int = MATCHES, similarity: tuple[i
     sets = signed.where("n_shingles > 0").groupBy(*key, "signature").agg(F.min("doc_id").alias("id")).checkpoint()
     posted = post_rarest(sets, matches).checkpoint()
     links = confirm_pairs(_leader_pairs(posted, sets).checkpoint(), docs, similarity).checkpoint()
-    rest = matching_pairs(_open_pairs(posted, connected_components(links)), sets, matches).checkpoint()
+    groups = connected_components(links).checkpoint()
+    rest = matching_pairs(_open_pairs(posted, groups, docs, similarity), sets, matches).checkpoint()
     links = links.unionByName(confirm_pairs(rest.select("a", "b"), docs, similarity))
     named = merge_join(sets, connected_components(links), "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return merge_join(signed.drop("signature"), named, key, "left").select(

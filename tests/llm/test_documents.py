@@ -76,24 +76,38 @@ def test_packing_is_gapless_and_near_the_lower_bound(spark):
     assert packed.sequence_id.nunique() <= -(-packed.length.sum() // 1024) * 1.02 + 1
 
 
-def test_near_duplicates_equal_all_pairs(spark):
-    base = [sentence(1000 * k, 60) for k in range(4)]
-    edited = [" ".join("x%d" % i if j == i else w for j, w in enumerate(b.split())) for b in base for i in range(2, 60, 6)]
-    texts = [*ODD, *base, *edited, base[0].upper(), LONG]
+def check_near_duplicates(spark, texts):
+    """Compare groups of near duplicates with a comparison of all pairs."""
     sets = []
     for t in texts:
         w = WORD.findall((t or "").lower())
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     top = list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 75 * len(a | b)]
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    top[i] = top[j] = min(top[i], top[j])
+        for i, j in links:
+            top[i] = top[j] = min(top[i], top[j])
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(documents(spark, texts)).collect()}
     assert got == {i: (len(s), top[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_equal_all_pairs(spark):
+    base = [sentence(1000 * k, 60) for k in range(4)]
+    edited = [" ".join("x%d" % i if j == i else w for j, w in enumerate(b.split())) for b in base for i in range(2, 60, 6)]
+    check_near_duplicates(spark, [*ODD, *base, *edited, base[0].upper(), LONG])
+
+
+def test_near_duplicates_in_a_group_of_copies_that_mostly_differ_too_much(spark):
+    rng = np.random.default_rng(5)
+    copies = []
+    for i in range(150):
+        words = sentence(0, 120).split()
+        for place in rng.choice(120, rng.integers(1, 8), replace=False):
+            words[place] = rng.choice(["", "the", f"y{i}"])
+        copies.append(" ".join(words))
+    check_near_duplicates(spark, copies)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
