@@ -1,4 +1,4 @@
-"""Row predicates and output rounding."""
+"""Row predicates."""
 
 from __future__ import annotations
 
@@ -15,12 +15,3 @@ def valid_quote(c: Column, pc: Column, o: Column, h: Column, l: Column) -> Colum
     """A usable quote: positive price, previous close and open, and high >= low."""
     range_ok = F.coalesce((h >= l) & ~F.isnan(h) & ~F.isnan(l), F.lit(False))
     return positive(c) & positive(pc) & positive(o) & range_ok
-
-
-def round_metric(x: Column) -> Column:
-    """Round a computed mean or ratio to six places for stable comparison.
-
-    Means of cent prices can land exactly on a rounding tie, which different
-    summation orders would break either way; the tiny nudge settles it.
-    """
-    return F.round(x + F.lit(1e-9), 6)

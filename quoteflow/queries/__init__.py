@@ -3,8 +3,7 @@
 Each function takes ``(spark, folder)``, where ``folder`` holds the input tables
 as ``{name}.parquet``, and returns the job's result as a DataFrame.  Jobs
 whose result is a stored table write it under the session's checkpoint folder
-and return the table as read back.  Computed means and ratios are rounded to
-six places here, in the jobs only; the operators return full precision.
+and return the table as read back.
 """
 
 from .models import (
@@ -43,6 +42,7 @@ from .ingest import (
 )
 from .loads import (
     advanced_cursors,
+    backfill_new_symbols,
     corrupt_objects,
     effective_cursors,
     late_objects,
@@ -56,9 +56,13 @@ from .loads import (
 from .reports import (
     approx_daily_median_price,
     approx_distinct_market_times,
+    daily_returns_volatility,
     daily_tick_counts,
     fetch_lag_daily,
+    market_day_summary,
     range_discrepancy,
+    rsi_alerts,
+    session_coverage,
     silver_quality_report,
     symbol_coverage,
 )

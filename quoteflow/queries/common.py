@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions.checks import round_metric
 from ..operators.quotes import clean_quotes
 from ..sources.tables import read_table
 
@@ -17,8 +15,3 @@ def raw(spark: SparkSession, folder: str) -> DataFrame:
 def silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver over the raw table in one full run."""
     return clean_quotes(raw(spark, folder))
-
-
-def rounded(df: DataFrame, *names: str) -> DataFrame:
-    """Round the named computed columns, keeping column order."""
-    return df.select(*[round_metric(F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns])

@@ -13,7 +13,7 @@ from ..operators.quotes import clean_quotes
 from ..plans.incremental import IncrementalModels
 from ..plans.store import TableStore
 from ..schemas import OHLC_COLUMNS, PANEL_COLUMNS, SILVER_COLUMNS
-from .common import raw, rounded
+from .common import raw
 
 SPLIT_AT = 1704067200
 
@@ -79,8 +79,7 @@ def indicators_incremental(spark: SparkSession, folder: str) -> DataFrame:
     models.rebuild_panel(1)
     models.update_silver(r, 2)
     models.refresh_bars(2)
-    panel = models.refresh_panel(2).select(*PANEL_COLUMNS)
-    return rounded(panel, "sma_20d", "sma_50d", "sma_200d", "rsi_14", "atr_14")
+    return models.refresh_panel(2).select(*PANEL_COLUMNS)
 
 
 def silver_by_trade_date(spark: SparkSession, folder: str) -> DataFrame:

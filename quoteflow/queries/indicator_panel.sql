@@ -21,7 +21,7 @@ w AS (
   FROM g
 )
 SELECT symbol, trade_date, open, high, low, close,
-       round(s20 + 1e-9, 6) AS sma_20d, round(s50 + 1e-9, 6) AS sma_50d, round(s200 + 1e-9, 6) AS sma_200d,
-       round(CASE WHEN al = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + ag / al) END + 1e-9, 6) AS rsi_14,
-       round(atr + 1e-9, 6) AS atr_14
+       s20 AS sma_20d, s50 AS sma_50d, s200 AS sma_200d,
+       CASE WHEN al = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + ag / al) END AS rsi_14,
+       atr AS atr_14
 FROM w

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators.bars import daily_ohlc
 from ..operators.quotes import clean_quotes
 from ..plans import load as P
 from ..plans.store import TableStore
 from ..schemas import LANDED_COLUMNS, RAW_FIELDS, SILVER_COLUMNS
 from ..sources import cursors as C
-from ..sources.landing import latest_writes
+from ..sources.landing import key_symbol, latest_writes
 from ..sources.tables import read_table
 
 
@@ -24,17 +26,14 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_new_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the load, replay it as after a stop, run again with nothing new.
+    """Run one load.
 
     Returns the rows loaded (object key, landing second, ten fields); the raw
     table, quarantine, late list, counts and cursor versions are written too.
     """
     store = TableStore.fresh(spark, "load")
     listing, tracked, cursors = _inputs(spark, folder)
-    P.run_load(store, listing, tracked, cursors, run_id=1)
-    first = P.run_load(store, listing, tracked, cursors, run_id=1)
-    P.run_load(store, listing, tracked, cursors, run_id=2)
-    return first.loaded().select(*LANDED_COLUMNS)
+    return P.run_load(store, listing, tracked, cursors, run_id=1).loaded().select(*LANDED_COLUMNS)
 
 
 def advanced_cursors(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +83,7 @@ def load_runs_replay(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "tracked_symbols"),
         read_table(spark, folder, "load_cursors"),
     )
-    store.overwrite(changes, "cursor_changes")
+    store.overwrite(changes, "cursor_changes", partition_by=("run_date",))
     return loaded.select("run_date", *LANDED_COLUMNS)
 
 
@@ -96,3 +95,16 @@ def raw_load_and_clean(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "raw_quotes").unionByName(run.raw().select(*RAW_FIELDS))
     store.overwrite(clean_quotes(raw), "silver_quotes")
     return store.read("silver_quotes").select(*SILVER_COLUMNS)
+
+
+def backfill_new_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars of tracked symbols without a cursor, from their whole landing history.
+
+    Objects of other symbols are left out before anything else is done.
+    """
+    tracked, cursors = read_table(spark, folder, "tracked_symbols"), read_table(spark, folder, "load_cursors")
+    new = C.tracked_list(tracked).join(cursors, "symbol", "left_anti")
+    writes = read_table(spark, folder, "landing_writes").withColumn("symbol", key_symbol(F.col("object_key")))
+    listing = latest_writes(writes.join(new, "symbol", "left_semi"))
+    rows = C.new_rows(C.classify_listing(listing, tracked, cursors))
+    return daily_ohlc(clean_quotes(rows.select(*RAW_FIELDS)))

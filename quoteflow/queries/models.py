@@ -13,7 +13,7 @@ from ..operators import quotes as Q
 from ..operators.treechart import treechart as treechart_op
 from ..plans.store import TableStore
 from ..schemas import CANDLE_COLUMNS, OHLC_COLUMNS, PANEL_COLUMNS, RAW_FIELDS, SILVER_COLUMNS
-from .common import raw, rounded, silver
+from .common import raw, silver
 
 
 def bronze_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,13 +52,12 @@ def candlestick(spark: SparkSession, folder: str) -> DataFrame:
     """Daily candles over every day, rebuilt in full as a stored table."""
     store = TableStore.fresh(spark, "candles")
     store.overwrite(B.candlesticks(silver(spark, folder)), "candlestick")
-    return rounded(store.read("candlestick").select(*CANDLE_COLUMNS), "trend_line")
+    return store.read("candlestick").select(*CANDLE_COLUMNS)
 
 
 def candlestick_last_12(spark: SparkSession, folder: str) -> DataFrame:
     """Candles of each symbol's twelve latest trading dates."""
-    return rounded(B.candlesticks(silver(spark, folder), last_n=12).select(*CANDLE_COLUMNS),
-                   "trend_line")
+    return B.candlesticks(silver(spark, folder), last_n=12).select(*CANDLE_COLUMNS)
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +70,7 @@ def sma_daily(spark: SparkSession, folder: str) -> DataFrame:
     out = I.with_sma(_bars(spark, folder)).select(
         "symbol", "trade_date", "close", "sma_20d", "sma_50d", "sma_200d")
     store.overwrite(out, "sma_daily")
-    return rounded(store.read("sma_daily"), "sma_20d", "sma_50d", "sma_200d").select(
-        "symbol", "trade_date", "close", "sma_20d", "sma_50d", "sma_200d")
+    return store.read("sma_daily")
 
 
 def rsi_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +78,7 @@ def rsi_daily(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore.fresh(spark, "rsi")
     out = I.with_rsi(_bars(spark, folder)).select("symbol", "trade_date", "rsi_14")
     store.overwrite_by_date(out, "rsi_daily")
-    return rounded(store.read("rsi_daily").select("symbol", "trade_date", "rsi_14"), "rsi_14")
+    return store.read("rsi_daily").select("symbol", "trade_date", "rsi_14")
 
 
 def atr_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,21 +86,19 @@ def atr_daily(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore.fresh(spark, "atr")
     out = I.with_atr(_bars(spark, folder)).select("symbol", "trade_date", "atr_14")
     store.overwrite_by_date(out, "atr_daily")
-    return rounded(store.read("atr_daily").select("symbol", "trade_date", "atr_14"), "atr_14")
+    return store.read("atr_daily").select("symbol", "trade_date", "atr_14")
 
 
 def indicator_panel(spark: SparkSession, folder: str) -> DataFrame:
     """One row per bar with its SMAs, RSI and ATR."""
-    return rounded(_panel(spark, folder).select(*PANEL_COLUMNS),
-                   "sma_20d", "sma_50d", "sma_200d", "rsi_14", "atr_14")
+    return _panel(spark, folder).select(*PANEL_COLUMNS)
 
 
 def treechart(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-day mean price and all-time volatility per symbol, stored in full."""
     store = TableStore.fresh(spark, "treechart")
     store.overwrite(treechart_op(silver(spark, folder)), "treechart")
-    return rounded(store.read("treechart"), "avg_price", "volatility", "relative_volatility").select(
-        "symbol", "avg_price", "volatility", "relative_volatility")
+    return store.read("treechart")
 
 
 def kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import bars as B
+from ..operators import market as K
 from ..operators import quotes as Q
 from ..operators import reports as R
 from ..sources.tables import read_table
-from .common import raw, rounded, silver
+from .common import raw, silver
 
 
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,4 +47,24 @@ def approx_daily_median_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_lag_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and New York date: clean ticks, stale ticks and fetch lag."""
-    return rounded(R.fetch_lag_daily(silver(spark, folder)), "mean_lag_seconds")
+    return R.fetch_lag_daily(silver(spark, folder))
+
+
+def daily_returns_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, the volatility of daily returns rather than of price levels."""
+    return K.returns_volatility(B.daily_ohlc(silver(spark, folder)))
+
+
+def rsi_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a symbol becomes overbought or oversold."""
+    return K.rsi_alerts(B.daily_ohlc(silver(spark, folder)))
+
+
+def market_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market date, how many symbols rose and fell, and the biggest gainer and loser."""
+    return K.market_day_summary(silver(spark, folder))
+
+
+def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and trading date, the share of session minutes with a tick, to find polling gaps."""
+    return K.session_coverage(silver(spark, folder))

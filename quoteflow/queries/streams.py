@@ -91,14 +91,17 @@ def stream_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """One load; when it found new objects, rebuild every model table in order."""
+    """One load; when it found new objects, rebuild every model table in order.
+
+    Returns the size of each rebuilt table, and no row when nothing was new.
+    """
     store = TableStore.fresh(spark, "refresh")
     listing = L.latest_writes(read_table(spark, folder, "landing_writes"))
     run = P.run_load(store, listing, read_table(spark, folder, "tracked_symbols"),
                      read_table(spark, folder, "load_cursors"), run_id=1)
-    raw = read_table(spark, folder, "raw_quotes")
-    if run.refresh().collect()[0].refresh:
-        raw = raw.unionByName(store.read(RAW).select(*RAW_FIELDS))
+    if not run.refresh().collect()[0].refresh:
+        return spark.createDataFrame([], "table string, rows long")
+    raw = read_table(spark, folder, "raw_quotes").unionByName(store.read(RAW).select(*RAW_FIELDS))
     refresh_models(store, raw)
     return table_sizes(spark, store)
 

@@ -4,6 +4,6 @@ prices AS (SELECT symbol, CAST(market_time_us AS DATE) AS d, current_price AS p
 latest AS (SELECT max(d) AS max_day FROM prices),
 day_avg AS (SELECT symbol, avg(p) AS avg_price FROM prices JOIN latest ON d = max_day GROUP BY symbol),
 vol AS (SELECT symbol, stddev_pop(p) AS v, avg(p) AS m FROM prices GROUP BY symbol)
-SELECT symbol, round(avg_price + 1e-9, 6) AS avg_price, round(v + 1e-9, 6) AS volatility,
-       round(CASE WHEN m = 0 THEN NULL ELSE v / m END + 1e-9, 6) AS relative_volatility
+SELECT symbol, avg_price AS avg_price, v AS volatility,
+       CASE WHEN m = 0 THEN NULL ELSE v / m END AS relative_volatility
 FROM day_avg JOIN vol USING (symbol)

@@ -47,6 +47,16 @@ def norm(v):
     return v
 
 
+def _order(row):
+    """Sort key that rounding noise in computed numbers can't upset."""
+    return [str(v) for v in row if not isinstance(v, float)], [round(v, 4) for v in row if isinstance(v, float)]
+
+
+def _close(a, b):
+    number = lambda x, y: isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-9)
+    return all(x == y or number(x, y) for x, y in zip(a, b))
+
+
 def diff(spark_df, folder: str, sql: str, limit: int = 5):
     """Rows only in Spark / only in DuckDB, as (counts, samples)."""
     cols = spark_df.columns
@@ -54,6 +64,8 @@ def diff(spark_df, folder: str, sql: str, limit: int = 5):
     dcols, drows = duckdb_rows(folder, sql)
     assert dcols == cols, f"columns differ: {cols} vs {dcols}"
     right = [tuple(norm(x) for x in row) for row in drows]
+    if len(left) == len(right) and all(map(_close, sorted(left, key=_order), sorted(right, key=_order))):
+        return len(left), len(right), [], [], 0, 0
     ca, cb = Counter(left), Counter(right)
     only_a = list((ca - cb).elements())
     only_b = list((cb - ca).elements())

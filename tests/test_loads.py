@@ -6,9 +6,12 @@ from collections import Counter
 
 import pytest
 
+from quoteflow import queries as Q
+from quoteflow.operators.bars import daily_ohlc
+from quoteflow.operators.quotes import clean_quotes
 from quoteflow.plans import load as P
 from quoteflow.plans.store import TableStore
-from quoteflow.schemas import LANDED_COLUMNS, LANDING_WRITES, LOAD_CURSORS, TRACKED_SYMBOLS
+from quoteflow.schemas import LANDED_COLUMNS, LANDING_WRITES, LOAD_CURSORS, RAW_FIELDS, TRACKED_SYMBOLS
 from quoteflow.sources import cursors as C
 from quoteflow.sources.landing import latest_writes
 from quoteflow.sources.tables import read_table
@@ -146,3 +149,22 @@ def test_landing_case_from_hand(spark):
     assert sorted(r.object_key for r in C.late_objects(classified).collect()) == ["AAA/100.json", "AAA/99.json"]
     assert sorted((r.symbol, r.last_ts) for r in C.advance_cursors(cursors, classified).collect()) == [
         ("AAA", 102), ("BBB", 5)]
+
+
+def test_backfill_gives_the_whole_history_of_new_symbols_only(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    writes = read_table(spark, folder, "landing_writes").collect()
+    known = {r.symbol for r in read_table(spark, folder, "load_cursors").collect()}
+    new = {r.symbol for r in read_table(spark, folder, "tracked_symbols").collect() if r.tracked} - known
+    rows = [r[2:] for r in py_load(py_listing(writes), new, {})[0]]
+    want = daily_ohlc(clean_quotes(spark.createDataFrame(rows, read_table(spark, folder, "raw_quotes").select(*RAW_FIELDS).schema)))
+    got = Q.backfill_new_symbols(spark, folder).collect()
+    assert got and bag(got) == bag(want.collect())
+
+
+def test_refresh_without_new_objects_rebuilds_nothing(spark, data_dir, tmp_path):
+    tables = ("raw_quotes", "landing_writes", "load_cursors", "tracked_symbols")
+    for name in tables:
+        df = read_table(spark, f"{data_dir}/odd", name)
+        (df.limit(0) if name == "landing_writes" else df).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert Q.refresh_gold(spark, str(tmp_path)).collect() == []
