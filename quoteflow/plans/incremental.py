@@ -62,8 +62,12 @@ class IncrementalModels:
         return self.batch_silver(batch_id)
 
     def update_history(self, batch_id: int) -> DataFrame:
-        """Append KPI rows of this batch's silver rows whose key is not in history."""
-        rows = kpi_history(self.batch_silver(batch_id))
+        """Append KPI rows of silver rows whose key is not in history.
+
+        Silver is read from the last batch that history has, so a run left out earlier is made up.
+        """
+        last = self.store.last_batch(HISTORY, before_batch=batch_id)
+        rows = kpi_history(self.store.read(SILVER, before_batch=batch_id + 1, after_batch=last))
         existing = self.store.read(HISTORY, before_batch=batch_id)
         if existing is not None:
             rows = rows.join(existing.select("symbol", "market_time_utc"),

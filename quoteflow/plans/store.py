@@ -96,11 +96,11 @@ class TableStore:
         )
 
     def read(self, name: str, before_batch: int | None = None,
-             only_batch: int | None = None) -> DataFrame | None:
+             only_batch: int | None = None, after_batch: int | None = None) -> DataFrame | None:
         """The table, or ``None`` before its first write.
 
-        Batch-keyed tables can be limited to batches below ``before_batch`` or
-        to one batch; the filters prune whole partitions.
+        Batch-keyed tables can be limited to batches below ``before_batch``, above
+        ``after_batch`` or to one batch; the filters prune whole partitions.
         """
         if not self.exists(name):
             return None
@@ -108,11 +108,19 @@ class TableStore:
         if BATCH in df.columns:
             if before_batch is not None:
                 df = df.where(F.col(BATCH) < before_batch)
+            if after_batch is not None:
+                df = df.where(F.col(BATCH) > after_batch)
             if only_batch is not None:
                 df = df.where(F.col(BATCH) == only_batch)
             df = df.drop(BATCH)
         return df
 
+    def last_batch(self, name: str, before_batch: int) -> int | None:
+        """The newest batch below ``before_batch`` with rows, or ``None``."""
+        if not self.exists(name):
+            return None
+        return self._scan(name).where(F.col(BATCH) < before_batch).agg(F.max(BATCH)).first()[0]
+
     def write_version(self, df: DataFrame, name: str, version: int) -> None:
         """Write ``df`` as version ``version`` (a rerun replaces that version only)."""
         self._remember(name, df.schema, (VERSION, T.IntegerType()))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quoteflow.operators.kpi import kpi_history
 from quoteflow.operators.quotes import clean_quotes
 from quoteflow.plans import load as P
 from quoteflow.plans.incremental import IncrementalModels
@@ -109,6 +110,19 @@ def test_silver_stream_is_insert_only_and_unique(spark, odd):
     assert models.store.read("kpi_history").count() == silver.count()
 
 
+def test_history_makes_up_for_a_run_left_out(spark, odd):
+    models = IncrementalModels(TableStore.fresh(spark, "t-history"))
+    raw = read_table(spark, odd, "raw_quotes")
+    middle = raw.approxQuantile("fetched_at", [0.3, 0.6], 0)
+    models.update_silver(raw.where(F.col("fetched_at") < middle[0]), 1)
+    models.update_history(1)
+    models.update_silver(raw.where(F.col("fetched_at") < middle[1]), 2)
+    models.update_silver(raw, 3)
+    for _ in range(2):  # the second time as after a stop
+        history = models.update_history(3)
+        assert bag(history) == bag(kpi_history(models.silver()))
+
+
 def test_load_stream_equals_single_load(spark, odd):
     folder, staged = feed(spark, odd, "landing_writes", "written_at", parts=1)
     store = TableStore.fresh(spark, "t-load")
