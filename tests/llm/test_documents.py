@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quoteflow.llm import chat, contamination, exact, language, lines, neardup, packing, pages, repeats, secrets
 from quoteflow.llm.components import connected_components
 
@@ -156,6 +157,12 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert language.train_languages(docs.where("lang is null")) is None
 
 
+def test_corpus_without_languages_keeps_its_texts(spark):
+    docs = documents(spark, [*ODD, "é"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_language(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.text, r.lang) for r in kept] == [("a", None), ("a", None), ("word", None), ("é", None)]
+
+
 def test_main_text_with_and_without_an_article(spark):
     # Made-up pages.
     menu = "<nav><a>Home</a></nav><div class='side-bar sidebar'>More</div>"
