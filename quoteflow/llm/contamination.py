@@ -26,12 +26,24 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
 
 
-def template(text: Column) -> Column:
-    """The same words in lower case, with placeholders for numbers, units and names."""
-    text = F.coalesce(text, F.lit(""))
-    for mark, pattern in SLOTS:
+def _marked(text: Column, slots: tuple) -> Column:
+    for mark, pattern in slots:
         text = F.regexp_replace(text, pattern, mark)
-    return words(F.lower(text))
+    return text
+
+
+def templates(texts: DataFrame) -> DataFrame:
+    """``texts(text, ...)`` with ``form`` and ``template``: the same words in lower case, with placeholders.
+
+    Form 0 has placeholders for numbers, units and names.  Names are told by their capital letter,
+    which a text in lower case, in capitals or in title case doesn't set apart.  So there is a second
+    row where a form that keeps names as words differs.
+    """
+    # Each step is a column of its own, or it would be made anew for both forms.
+    kept = texts.withColumn("kept", _marked(F.coalesce("text", F.lit("")), SLOTS[:-1]))
+    both = kept.withColumn("named", _marked(F.col("kept"), SLOTS[-1:]))
+    forms = F.posexplode(F.array_distinct(F.array(F.lower("named"), F.lower("kept")))).alias("form", "template")
+    return both.select(*texts.columns, forms).withColumn("template", words(F.col("template")))
 
 
 def word_codes(tokens: Column) -> Column:
@@ -54,39 +66,41 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, s
 
     ``docs(doc_id, text, ...)`` and ``benchmark(item_id, text, ...)`` are turned into templates,
     in which numbers, units and names are typed placeholders, and meet in a hash join of
-    template windows.  A pair counts when windows that hold at least ``share`` of the item's
-    windows fit together: at one alignment, each value of the item must always stand for
-    the same value of the document.  Returns ``doc_id``, ``item_id`` and ``share``.
+    template windows.  A second template keeps names as words, so capital letters don't matter to a
+    question with its own names.  A pair counts when windows that hold at least ``share`` of the
+    windows of either template fit together: at one alignment, each value of the item must always
+    stand for the same value of the document.  Returns ``doc_id``, ``item_id`` and the larger ``share``.
 
     Windows with fewer than ``LITERALS`` plain words are not looked up.  Items without any other
     window, NULL texts and empty tables give no pairs.  Repeated rows give one pair.
     """
     checkpoint_root(docs.sparkSession)
-    items = benchmark.select("item_id", F.col("text").alias("item_text"), template(F.col("text")).alias("item"))
-    spots = items.select("item_id", "item", word_codes(F.col("item")).alias("codes"))
-    spots = spots.select("item_id", "item", F.posexplode(windows(F.col("codes"), size)).alias("item_at", "window"))
+    item = ["item_id", "form"]
+    items = templates(benchmark.select("item_id", "text")).withColumnsRenamed({"text": "item_text", "template": "item"})
+    spots = items.select("item_id", "form", "item", word_codes(F.col("item")).alias("codes"))
+    spots = spots.select("item_id", "form", "item", F.posexplode(windows(F.col("codes"), size)).alias("item_at", "window"))
     plain = F.size(F.filter(F.slice("item", F.col("item_at") + 1, size), lambda w: ~_is_slot(w)))
-    spots = spots.where(plain >= LITERALS).select("item_id", "item_at", "window").distinct().checkpoint()
-    sizes = spots.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
+    spots = spots.where(plain >= LITERALS).select("item_id", "form", "item_at", "window").distinct().checkpoint()
+    sizes = spots.groupBy("item_id", "form").agg(F.count_distinct("item_at").alias("n_windows"))
 
     keys = spots.select("window").distinct()
     if keys.count() <= BROADCAST_ROWS:  # a larger benchmark is joined by shuffling
         keys = F.broadcast(keys)
     # The codes are a column of their own, or they would be made anew for every window.
-    seen = docs.select("doc_id", word_codes(template(F.col("text"))).alias("codes"))
+    seen = templates(docs.select("doc_id", "text")).select("doc_id", word_codes(F.col("template")).alias("codes"))
     seen = seen.select("doc_id", F.posexplode(windows(F.col("codes"), size)).alias("at", "window"))
     hits = seen.join(keys, "window", "left_semi").distinct().checkpoint()
-    met = merge_join(hits, spots, "window").select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
-    held = met.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("n"))
-    likely = merge_join(held, sizes, "item_id").where(F.col("n") >= share * F.col("n_windows")).select("doc_id", "item_id", "n_windows")
-    aligned = merge_join(met, likely, ["doc_id", "item_id"]).groupBy("doc_id", "item_id", "shift", "n_windows").agg(
+    met = merge_join(hits, spots, "window").select("doc_id", *item, "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
+    held = met.groupBy("doc_id", *item).agg(F.count_distinct("item_at").alias("n"))
+    likely = merge_join(held, sizes, item).where(F.col("n") >= share * F.col("n_windows")).select("doc_id", *item, "n_windows")
+    aligned = merge_join(met, likely, ["doc_id", *item]).groupBy("doc_id", *item, "shift", "n_windows").agg(
         F.collect_set("item_at").alias("found")
     )
 
     # Only documents that hold most of an item are read again, to compare the values in its slots.
     texts = merge_join(docs.select("doc_id", "text"), likely.select("doc_id").distinct(), "doc_id", "left_semi")
     both = merge_join(aligned, texts.select("doc_id", words(F.col("text")).alias("said")), "doc_id")
-    both = merge_join(both, items.select("item_id", "item", words(F.col("item_text")).alias("asked")).dropDuplicates(["item_id"]), "item_id")
+    both = merge_join(both, items.select(*item, "item", words(F.col("item_text")).alias("asked")).dropDuplicates(item), item)
     bare = lambda word: F.regexp_replace(F.lower(word), r"[.,;:!?]+$", "")
     spot = lambda i: F.exists("found", lambda at: (at < i) & (i <= at + size))
     slots = F.filter(F.sequence(F.lit(1), F.size("item")), lambda i: _is_slot(F.get("item", i - 1)) & spot(i))
@@ -96,4 +110,5 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, s
     one_to_one = F.size(F.array_distinct(F.transform("values", lambda v: v["asked"]))) == F.size("values")
     consistent = both.withColumn("values", values).where(one_to_one)
     whole = F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.first("n_windows")
-    return consistent.groupBy("doc_id", "item_id").agg(whole.alias("share")).where(F.col("share") >= share)
+    found = consistent.groupBy("doc_id", *item).agg(whole.alias("share")).where(F.col("share") >= share)
+    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))

@@ -137,6 +137,14 @@ def test_questions_with_other_values_are_leaks_if_the_values_fit(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(len(ODD), 1)]
 
 
+def test_questions_are_leaks_in_any_capitals(spark):
+    # A made-up question, copied word by word.
+    item = "On Monday morning Anna gave Tom 12 apples and in April Maria gave Peter 5 pears so how many did Tom get"
+    texts = [item, item.lower(), item.upper(), item.title(), item.lower().replace("apples and in april", "old coins but")]
+    found = contamination.benchmark_leaks(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.share) for r in found.collect()) == [(i, 1.0) for i in range(4)]
+
+
 def test_common_lines_keep_their_first_place(spark):
     notice = "All rights reserved, see page number %d of this notice"
     texts = [None, "", *[f"text {i} of its own, long enough to count\n {notice % i}" for i in range(6)], "short\nshort"]
