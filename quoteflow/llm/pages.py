@@ -8,9 +8,10 @@ from functools import partial
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .components import merge_join
 from .words import slices
 
@@ -23,12 +24,15 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Words in class, id and role attributes that mark such parts.
+# Names of parts that other people wrote.  They differ from page to page, so only their name tells them.
+FOREIGN = frozenset("ad ads advert adverts advertisement advertisements sponsored comment comments disqus replies respond".split())
+# Words in class, id and role attributes that often mark boilerplate; the site's other pages decide.
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored promo promotion nav navbar navigation menu"
     " breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent notice notices newsletter subscribe popup modal"
     " comment comments disqus replies respond share sharing social related widget login signup search complementary contentinfo".split()
 )
+HEADINGS = frozenset("header hgroup h1 h2 h3 h4 h5 h6".split())
 CLOSES = {"li": ("li",), "p": ("p",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
           "option": ("option",)}
 LEAST_PAGES = 8
@@ -36,16 +40,17 @@ LEAST_IMPORTANCE = 0.3
 
 
 class Blocks(HTMLParser):
-    """Blocks of text of one page, as (path of styled elements, inside an article, noise, text).
+    """Blocks of text of one page, as (path of styled elements, inside an article, noise, doubt, text).
 
+    Doubt is 2 in a part named like boilerplate, 1 if an article lies in it or around it, or else 0.
     Missing end tags are closed as browsers do; stray ones are ignored.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        self.stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, bool, bool, str]] = []
+        self.blocks: list[tuple[str, bool, bool, int, str]] = []
         self.feed(html)
         self.close()
         self._end_block()
@@ -53,8 +58,7 @@ class Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, path, article, noise = self.stack[-1]
-            self.blocks.append((path, article, noise, text))
+            self.blocks.append((*self.stack[-1][1:], text))
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -65,14 +69,18 @@ class Blocks(HTMLParser):
         if tag in BLOCKS or tag in NOISE:
             self._end_block()
             self._close_open(tag)
-        _, path, article, noise = self.stack[-1]
+        _, path, article, noise, doubt = self.stack[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower()))
         inside = article or tag in ("article", "main") and not noise
         noise = noise or tag in NOISE or tag == "header" and not article
-        noise = noise or bool(words & NOISE_WORDS) and tag not in ("html", "body", "main")
+        if tag in ("article", "main"):
+            doubt = min(doubt, 1)
+        elif tag not in ("html", "body") and not (article and (tag in HEADINGS or "header" in words)):
+            noise = noise or not FOREIGN.isdisjoint(named.lower().split())
+            doubt = max(doubt, 2 - article) if words & NOISE_WORDS else doubt
         styled = tag in BLOCKS or tag in NOISE
-        self.stack.append((tag, f"{path}/{tag}.{named}" if styled else path, inside, noise))
+        self.stack.append((tag, f"{path}/{tag}.{named}" if styled else path, inside, noise, doubt))
 
     def _close_open(self, tag: str) -> None:
         """End an element that this one can't lie in, such as a paragraph before a block."""
@@ -100,8 +108,8 @@ class Blocks(HTMLParser):
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("path", pa.string()), ("article", pa.bool_()), ("noise", pa.bool_()), ("text", pa.string())])
-    names = ("path", "article", "noise", "text")
+    block = pa.struct([("path", pa.string()), ("article", pa.bool_()), ("noise", pa.bool_()), ("doubt", pa.int32()), ("text", pa.string())])
+    names = ("path", "article", "noise", "doubt", "text")
     for batch in batches:
         for part in slices(batch, "html"):
             rows = [[dict(zip(names, b)) for b in Blocks(html or "").blocks] for html in part["html"].to_pylist()]
@@ -114,24 +122,43 @@ def page_blocks(pages: DataFrame) -> DataFrame:
     """Blocks of text of each row of ``pages(page_id, url, html)``, in page order."""
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "html").mapInArrow(
-        _parsed, f"page_id {kind}, url string, blocks array<struct<path:string,article:boolean,noise:boolean,text:string>>"
+        _parsed, f"page_id {kind}, url string, blocks array<struct<path:string,article:boolean,noise:boolean,doubt:int,text:string>>"
     )
 
 
-def branch_importance(blocks: DataFrame) -> DataFrame:
-    """Importance of each branch of each site's style tree: ``(host, path, pages, importance)``.
+def _key(block: Column) -> Column:
+    """Names the text of a block and its branch of the style tree."""
+    return F.xxhash64(block["path"], block["doubt"], block["text"])
 
-    Pages of a host are merged by the path of their styled elements.  A branch's importance is
-    the entropy of its texts over that of all different texts: 1 where every page says something
-    else, 0 where all say the same.  Only counts are shuffled, and equal texts are counted before.
+
+def _judged(block: Column) -> Column:
+    return ~block["noise"] & (~block["article"] | (block["doubt"] > 0))
+
+
+def boilerplate(blocks: DataFrame, least_pages: int = LEAST_PAGES, least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
+    """Keys of the blocks that each site's style tree shows to be boilerplate: ``(page, gone)``.
+
+    ``blocks(host, page, blocks)`` are merged by host and path of styled elements; pages with equal
+    content have the same ``page`` and count once.  A branch's importance is the entropy of its
+    texts over that of all different texts: 1 where every page says something else, 0 where all say
+    the same.  On a branch of ``least_pages`` or more with an importance under ``least_importance``,
+    texts of more than one page go.  On branches of fewer pages, those named like boilerplate go,
+    but none of an article.
     """
-    texts = blocks.select(_host().alias("host"), F.explode("blocks").alias("b")).where("not b.article and not b.noise")
-    counts = texts.groupBy("host", "b.path", F.xxhash64("b.text").alias("text")).agg(F.count(F.lit(1)).alias("n"))
+    texts = blocks.select("host", "page", F.explode(F.filter("blocks", _judged)).alias("b"))
+    texts = texts.select("host", "page", F.xxhash64("b.path", "b.doubt").alias("branch"), "b.doubt", _key(F.col("b")).alias("key"))
+    texts = texts.distinct().checkpoint()
+    counts = texts.groupBy("host", "branch", "doubt", "key").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    return counts.groupBy("host", "path").agg(
+    tree = counts.groupBy("host", "branch", "doubt").agg(
         total.alias("pages"), F.when(total > 1, entropy / F.log(total)).otherwise(1.0).alias("importance")
     )
+    few = F.col("pages") < least_pages
+    tree = tree.where(F.when(few, F.col("doubt") == 2).otherwise(F.col("importance") < least_importance))
+    gone = merge_join(counts.drop("doubt"), tree.select("host", "branch", few.alias("few")), ["host", "branch"]).where("few or n > 1")
+    found = merge_join(texts, gone.select("host", "key"), ["host", "key"])
+    return found.groupBy("page").agg(F.collect_set("key").alias("gone")).checkpoint()
 
 
 def _host():
@@ -141,22 +168,20 @@ def _host():
 def main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
     """Main text of every row of ``pages(page_id, url, html)``: ``page_id``, ``url`` and ``text``.
 
-    A page's article or main element is its text; menus, headers, footers, sidebars, notices,
-    adverts, forms, comments and the like are left out by their elements and names.  On
-    pages without such an element, all other branches count but those that the site's style
-    tree shows to be boilerplate: seen ``least_pages`` times or more with an importance under
-    ``least_importance``.  White space in a block becomes one space; blocks are joined by a
-    line feed.  A NULL or empty page has an empty text; a NULL url belongs to an unnamed site.
-    Rows that repeat a ``page_id`` are each returned.
+    A page's article or main element is its text; on pages without one, all branches count.
+    Menus, headers, footers, forms, adverts, comments and the like are left out by their elements and
+    names.  Of parts that are only named like boilerplate, and of all text outside an article, what
+    the site's style tree shows to be boilerplate is left out too (see :func:`boilerplate`).  An article's
+    own names and those of its headers don't count.  White space in a block becomes one space; blocks
+    are joined by a line feed.  A NULL or empty page has an empty text; a NULL url belongs to an
+    unnamed site.  Rows that repeat a ``page_id`` are each returned.
     """
-    blocks = page_blocks(pages)
-    tree = branch_importance(blocks)
-    dull = tree.where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
-    dull = dull.groupBy("host").agg(F.collect_set("path").alias("dull"))
-    marked = merge_join(blocks.withColumn("host", _host()), dull, "host", "left")
-    has_article = F.exists("blocks", lambda b: b["article"] & ~b["noise"])
-    dull_paths = F.coalesce("dull", F.array().cast("array<string>"))
-    kept = F.when(has_article, F.filter("blocks", lambda b: b["article"] & ~b["noise"])).otherwise(
-        F.filter("blocks", lambda b: ~b["noise"] & ~F.array_contains(dull_paths, b["path"]))
-    )
+    checkpoint_root(pages.sparkSession)
+    blocks = page_blocks(pages).withColumn("host", _host()).withColumn("page", F.xxhash64("host", "blocks"))
+    marked = merge_join(blocks, boilerplate(blocks, least_pages, least_importance), "page", "left")
+    gone = F.coalesce("gone", F.array().cast("array<bigint>"))
+    left = F.filter("blocks", lambda b: ~b["noise"] & ~(_judged(b) & F.array_contains(gone, _key(b))))
+    marked = marked.select("page_id", "url", left.alias("blocks"))
+    articles = F.filter("blocks", lambda b: b["article"])
+    kept = F.when(F.size(articles) > 0, articles).otherwise(F.col("blocks"))
     return marked.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))

@@ -181,6 +181,23 @@ def test_main_text_with_and_without_an_article(spark):
     assert found == {1: "A & B\nOne two\nthree four", 2: "", 3: ""} | {10 + i: f"Text {i}" for i in range(9)}
 
 
+def test_articles_and_their_headers_stay_whatever_their_names(spark):
+    # Made-up pages; the second site has enough of them to tell its boilerplate.
+    page = "<body class=has-sidebar><div class='wrap no-sidebar'><article class='post has-sidebar'><header class='entry-header'><h1>Title %d</h1></header>" \
+           "<div class='share-text'>Text %d</div><div class='share-bar'>Share this</div></article></div></body>"
+    rows = [(0, "http://a.example/", page % (0, 0))] + [(i, "http://b.example/", page % (i, i)) for i in range(1, 11)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "Title 0\nText 0\nShare this"} | {i: f"Title {i}\nText {i}" for i in range(1, 11)}
+
+
+def test_pages_keep_their_text_on_a_site_with_many_copies(spark):
+    # Made-up pages: 40 equal ones and 10 others.
+    texts = ["Same"] * 40 + [f"Text {i}" for i in range(10)]
+    rows = [(i, "http://a.example/", f"<div id=top>Our site</div><div id=text>{t}</div>") for i, t in enumerate(texts)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id")
+    assert [r.text for r in found.collect()] == texts
+
+
 @pytest.mark.parametrize("operator", [
     exact.exact_duplicates, packing.token_pieces, neardup.near_duplicates, repeats.remove_repeats, lines.drop_repeated_lines,
     lambda d: packing.pack_pieces(packing.token_pieces(d)),
