@@ -155,6 +155,12 @@ def test_common_lines_keep_their_first_place(spark):
     assert left == want and lines.within_edits("kitten", "sitting", 3) and not lines.within_edits("kitten", "sitting", 2)
 
 
+def test_short_lines_of_many_documents_go(spark):
+    texts = [f"Share\n\nown {i}\n{'la' if i < 9 else 'lo'}\n{'ha' * (i == 3)}" for i in range(12)] + ["refrain\n" * 12]
+    left = [r.text for r in lines.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], *[t.removeprefix("Share\n") for t in texts[1:]]]
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language.train_languages(docs.where("doc_id % 2 = 0"))
