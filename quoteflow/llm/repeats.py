@@ -159,10 +159,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Each text without the words that a repeated window covers.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words joined by one space.
-    Windows are judged on the input, so all copies of a passage go.
+    Windows are judged on the input, so all copies of a passage go.  Every row is returned once, also
+    one whose ``doc_id`` is NULL or repeated.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    marked = merge_join(docs.select("doc_id", "text"), repeated_windows(docs, window), "doc_id")
-    return marked.select("doc_id", "text", "n_words", "whole", "starts").mapInArrow(
+    # Rows that agree in both parts have the same repeats.
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("code")).alias("doc_id"), "text")
+    marked = merge_join(keyed, repeated_windows(keyed, window).dropDuplicates(["doc_id"]), "doc_id")
+    return marked.select("doc_id.doc_id", "text", "n_words", "whole", "starts").mapInArrow(
         partial(_without, window=window), f"doc_id {kind}, n_words long, n_removed long, kept string"
     )

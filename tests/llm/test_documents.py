@@ -128,6 +128,14 @@ def test_repeated_windows_equal_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeats.remove_repeats(documents(spark, texts)).collect()} == want
 
 
+def test_repeats_keep_rows_without_an_id_of_their_own(spark):
+    shared = sentence(500, 40)
+    rows = [(None, "a b"), (None, f"c {shared}"), (1, f"{shared} d"), (1, "e"), (1, "e"), (2, shared), (2, shared), (3, None)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(i, (t or "").replace(shared, "").strip()) for i, t in rows]
+    assert sorted(map(str, ((r.doc_id, r.kept) for r in found))) == sorted(map(str, want))
+
+
 def test_questions_with_other_values_are_leaks_if_the_values_fit(spark):
     # Made-up questions; the second document exchanges values without keeping them apart.
     item = "If Anna buys 12 apples and Tom eats 5 of the 12 apples how many apples are left for Anna today"
