@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import contamination, exact, language, lines, neardup, packing, pages, repeats, secrets
+from . import contamination, exact, language, lines, neardup, packing, pages, repeats, resample, runs, secrets, toxicity
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,38 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
     docs = read_table(spark, folder, "documents")
     found = lines.drop_repeated_lines(docs.select("doc_id", "text"))
     return found.select("doc_id", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Likeness of every document to the benchmark, and the tenth of them drawn by it."""
+    return resample.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of a third of them, chosen by id, are held out of training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.train_toxicity(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every text, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.try_element_at(F.array_sort("runs", _longest_first), F.lit(1))
+    numbers = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(numbers(run), F.lit("\n"))), "")
+    found = runs.collapse_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"longest.{name}").alias(name) for name in ("start", "length", "period")],
+        F.floor(F.col("longest.length") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def _longest_first(a, b):
+    """Order of runs by length, greatest first, then by start, then by period."""
+    key = lambda run: F.struct(-run["length"], run["start"], run["period"])
+    return F.when(key(a) < key(b), -1).when(key(a) > key(b), 1).otherwise(0)
