@@ -11,18 +11,27 @@ from pyspark.sql import functions as F
 
 NEW_YORK = "America/New_York"
 
+# Epoch seconds of the first and last second of the years 1 to 9999 (UTC).
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def possible_time(t: Column) -> Column:
+    """Whether ``t`` names a second of the years 1 to 9999; NULL stays NULL."""
+    return t.between(FIRST_SECOND, LAST_SECOND)
+
+
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_instant(t: Column) -> Column:
-    """The instant ``t`` seconds after 1970-01-01 00:00:00 UTC."""
-    return F.timestamp_seconds(t)
+    """The instant ``t`` seconds after 1970-01-01 00:00:00 UTC; NULL outside the years 1 to 9999."""
+    return F.timestamp_seconds(F.when(possible_time(t), t))
 
 
 def utc_wall_clock(t: Column) -> Column:
-    """UTC wall clock of epoch second ``t`` as a timestamp without zone."""
-    return F.timestamp_add("SECOND", t, _epoch_ntz())
+    """UTC wall clock of epoch second ``t`` as a timestamp without zone; NULL outside the years 1 to 9999."""
+    return F.timestamp_add("SECOND", F.when(possible_time(t), t), _epoch_ntz())
 
 
 def wall_clock(t: Column, tz: str = NEW_YORK) -> Column:

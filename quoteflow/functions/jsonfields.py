@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..schemas import PRICE_FIELDS, RAW_FIELDS
+from .clock import possible_time
 
 # Every field as text; ``symbol`` as a variant so its JSON type stays visible.
 _BODY_FIELDS = ",".join(f"{name}:string" for name in PRICE_FIELDS) + ",t:string,symbol:variant,fetched_at:string"
@@ -87,6 +88,25 @@ def quote_fields(parsed: Column) -> list[Column]:
     return cols
 
 
+def first_bad_field(parsed: Column) -> Column:
+    """The first field of a parsed body that a typed table can't store, as ``(field, reason)``; NULL if all are fine.
+
+    ``not_a_number``: a value other than JSON null that is no number (NaN neither, for times).
+    ``out_of_range``: a time outside the years 1 to 9999.  Missing fields, numbers in quotes, fractional times and NaN prices are fine.
+    """
+    def judged(name: str) -> Column:
+        text, number = parsed[name], as_double(parsed[name])
+        time = name not in PRICE_FIELDS
+        unread = number.isNull() | F.isnan(number) if time else number.isNull()
+        reason = F.when(text.isNotNull() & unread, F.lit("not_a_number"))
+        if time:
+            reason = reason.when(~possible_time(F.round(number)), F.lit("out_of_range"))
+        return F.struct(F.lit(name).alias("field"), reason.alias("reason"))
+
+    fields = F.array(*[judged(name) for name in RAW_FIELDS if name != "symbol"])
+    return F.get(F.filter(fields, lambda field: field["reason"].isNotNull()), F.lit(0))
+
+
 _SPECIAL_VALUE = r'"(c|d|dp|h|l|o|pc)":"(NaN|Infinity|-Infinity)"'
 
 

@@ -55,6 +55,33 @@ def candlesticks(silver: DataFrame, last_n: int | None = None) -> DataFrame:
     return latest_days(candles, last_n, "candle_time") if last_n else candles
 
 
+def day_summaries(silver: DataFrame) -> DataFrame:
+    """Everything the daily tables need of each symbol-day, in one aggregate.
+
+    Bars, candles and per-day moments are projections of it: ``OHLC_COLUMNS``, ``candles_of_days`` and ``n``,
+    ``mean`` and ``m2``.  Silver holds only positive prices, so bars need no filter of their own.
+    """
+    price = F.col("current_price")
+    return _with_day(silver).groupBy("symbol", "trade_date").agg(
+        F.min_by(price, "_order").alias("open"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max_by(price, "_order").alias("close"),
+        F.max("market_time_us").alias("last_tick_time"),
+        F.min("day_low").alias("candle_low"),
+        F.max("day_high").alias("candle_high"),
+        F.count(F.lit(1)).alias("n"),
+        F.avg(price).alias("mean"),
+        (F.var_pop(price) * F.count(F.lit(1))).alias("m2"),
+    )
+
+
+def candles_of_days(days: DataFrame) -> DataFrame:
+    """:func:`candlesticks` from stored day summaries."""
+    return days.select("symbol", F.col("trade_date").alias("candle_time"), "candle_low", "candle_high",
+                       F.col("open").alias("candle_open"), F.col("close").alias("candle_close"), F.col("mean").alias("trend_line"))
+
+
 def latest_days(bars: DataFrame, n: int, date_col: str = "trade_date") -> DataFrame:
     """Rows of each symbol's ``n`` most recent dates (dates are unique per symbol)."""
     w = Window.partitionBy("symbol").orderBy(F.col(date_col).desc())

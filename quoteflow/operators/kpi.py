@@ -15,11 +15,11 @@ def _kpi_projection(silver: DataFrame) -> list[Column]:
     ]
 
 
-def kpi_history(silver: DataFrame) -> DataFrame:
-    """KPI columns of every silver row, keyed by symbol and UTC market time."""
+def kpi_history(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """KPI columns of every silver row, keyed by symbol and UTC market time, after the columns in ``keep``."""
     return silver.select(
-        *_kpi_projection(silver), "market_time_utc", F.col("fetched_at").alias("as_of_time")
-    ).select(*KPI_HISTORY_COLUMNS)
+        *keep, *_kpi_projection(silver), "market_time_utc", F.col("fetched_at").alias("as_of_time")
+    ).select(*keep, *KPI_HISTORY_COLUMNS)
 
 
 def _top_per_symbol(df: DataFrame, *order: Column) -> DataFrame:

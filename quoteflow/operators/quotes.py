@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.checks import valid_quote
-from ..functions.clock import NEW_YORK, utc_instant, wall_clock
+from ..functions.clock import NEW_YORK, possible_time, utc_instant, wall_clock
 from ..schemas import BRONZE_NAMES, PRICE_FIELDS, RAW_FIELDS, SILVER_COLUMNS
 
 KEY = ["symbol", "t"]
@@ -30,8 +30,15 @@ def fetch_order() -> list[Column]:
 
 
 def keyed_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that carry a key (symbol and market time present)."""
-    return raw.where(F.col("symbol").isNotNull() & F.col("t").isNotNull())
+    """Raw rows that carry a key: a symbol and a market time that a timestamp can hold.
+
+    A fetch time beyond all timestamps doesn't count either, as it would make its row the newest for ever.
+    """
+    return raw.where(F.col("symbol").isNotNull() & possible_time(F.col("t")) & ~_impossible("fetched_at"))
+
+
+def _impossible(name: str) -> Column:
+    return F.coalesce(~possible_time(F.col(name)), F.lit(False))
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
@@ -49,10 +56,11 @@ def is_valid() -> Column:
     return valid_quote(F.col("c"), F.col("pc"), F.col("o"), F.col("h"), F.col("l"))
 
 
-def typed_silver(rows: DataFrame, tz: str = NEW_YORK) -> DataFrame:
-    """Project newest, valid raw rows to the silver schema."""
+def typed_silver(rows: DataFrame, tz: str = NEW_YORK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project newest, valid raw rows to the silver schema, after the columns in ``keep``."""
     t = F.col("t")
     return rows.select(
+        *keep,
         "symbol",
         F.col("c").alias("current_price"),
         F.col("d").alias("change_amount"),
@@ -94,13 +102,15 @@ def _kept_rows(keyed: DataFrame) -> DataFrame:
 def rejected_quotes(raw: DataFrame) -> DataFrame:
     """Every raw row silver does not keep, with ``reason``.
 
-    ``null_key``: symbol or t missing.  ``invalid``: the kept (newest) row of a
+    ``null_key``: symbol or t missing.  ``impossible_time``: t or the fetch time lies outside the years 1
+    to 9999.  ``invalid``: the kept (newest) row of a
     key that fails validation.  ``superseded``: every other row of a key.
     Identical repeats are first counted (a map-side combine), so a hot key
     never has to sit whole in one task; copies are re-expanded at the end.
     """
-    null_key = raw.where(F.col("symbol").isNull() | F.col("t").isNull()).select(
-        *RAW_FIELDS, F.lit("null_key").alias("reason")
+    no_key = F.col("symbol").isNull() | F.col("t").isNull()
+    null_key = raw.where(no_key | _impossible("t") | _impossible("fetched_at")).select(
+        *RAW_FIELDS, F.when(no_key, "null_key").otherwise("impossible_time").alias("reason")
     )
     keyed = keyed_rows(raw)
     copies = keyed.groupBy(*RAW_FIELDS).agg(F.count(F.lit(1)).alias("_n"))

@@ -19,7 +19,11 @@ def treechart(silver: DataFrame) -> DataFrame:
     from them (parallel variance formula), and the latest date is a one-row
     aggregate of the small day table.
     """
-    days = day_moments(silver)
+    return chart_of_days(day_moments(silver))
+
+
+def chart_of_days(days: DataFrame) -> DataFrame:
+    """:func:`treechart` from per-day moments (see ``day_moments``)."""
     per_symbol = Window.partitionBy("symbol")
     total_n = F.sum("n").over(per_symbol)
     mu = F.sum(F.col("n") * F.col("mean")).over(per_symbol) / total_n

@@ -10,6 +10,9 @@ One run:
    objects, which are returned instead of silently skipped;
 4. only then write the advanced cursors, as a new version keyed by run id.
 
+A typed load also holds back rows with values that the raw table can't store, so that one bad
+row never stops the models; they are kept with their body, the field and a reason.
+
 A run replayed after a stop reads the cursor version before its own id and
 overwrites its own batch partitions, so no object is loaded twice.
 """
@@ -21,27 +24,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.jsonfields import is_json_object, parse_body, quote_fields
+from ..functions.jsonfields import first_bad_field, is_json_object, parse_body, quote_fields
 from ..schemas import RAW_FIELDS
 from ..sources import cursors as C
-from ..sources.landing import key_symbol, key_timestamp
+from ..sources.landing import key_symbol, key_timestamp, read_object_folder
 from .store import TableStore
 
 MANIFEST = "load_manifest"
 RAW = "raw_quotes"
 QUARANTINE = "load_quarantine"
+HELD_BACK = "held_back_rows"
 LATE = "late_objects"
 COUNTS = "load_counts"
 CURSORS = "load_cursors"
 
 
-def manifest(classified: DataFrame) -> DataFrame:
-    """Per listed object: decision, cursor, body and (when new and readable) fields."""
+def manifest(classified: DataFrame, typed: bool = False) -> DataFrame:
+    """Per listed object: decision, cursor, body and (when new and readable) fields; ``bad`` in a typed load."""
     fields = quote_fields(F.col("_j"))
+    bad = [F.when(F.col("_readable"), first_bad_field(F.col("_j"))).alias("bad")] if typed else []
     return classified.select(
         "object_key", "symbol", "landed_ts", "cursor", F.col("_status").alias("status"),
         F.col("_readable").alias("readable"), "body",
         *[F.when(F.col("_readable"), f).alias(f"f_{name}") for f, name in zip(fields, RAW_FIELDS)],
+        *bad,
     )
 
 
@@ -70,6 +76,19 @@ class LoadRun:
     def quarantine(self) -> DataFrame:
         return self.store.read(QUARANTINE, only_batch=self.run_id)
 
+    def held_back(self) -> DataFrame:
+        """Rows of a typed load that the raw table can't store."""
+        return self.store.read(HELD_BACK, only_batch=self.run_id)
+
+    def judged(self) -> DataFrame:
+        """Per readable object of a typed load: whether its row was appended, and its first bad field if not."""
+        ok = self.store.read(MANIFEST, only_batch=self.run_id).where((F.col("status") == "new") & F.col("readable"))
+        return ok.select("object_key", F.col("bad").isNull().alias("appended"), "bad.field", "bad.reason")
+
+    def new_raw(self) -> DataFrame:
+        """The rows that this run appended to the raw table."""
+        return self.store.read(RAW, only_batch=self.run_id).select(*RAW_FIELDS)
+
     def late(self) -> DataFrame:
         return self.store.read(LATE, only_batch=self.run_id)
 
@@ -97,13 +116,20 @@ def current_cursors(store: TableStore, run_id: int, initial: DataFrame) -> DataF
 
 
 def run_load(store: TableStore, listing: DataFrame, tracked_symbols: DataFrame,
-             initial_cursors: DataFrame, run_id: int) -> LoadRun:
-    """Run one load against ``listing`` (``object_key``, ``body``) and write its outputs."""
+             initial_cursors: DataFrame, run_id: int, typed: bool = False) -> LoadRun:
+    """Run one load against ``listing`` (``object_key``, ``body``) and write its outputs.
+
+    With ``typed``, rows with a value that the raw table can't store are held back.
+    """
     cursors = current_cursors(store, run_id, initial_cursors)
     classified = C.classify_listing(listing, tracked_symbols, cursors)
-    store.append_batch(manifest(classified), MANIFEST, run_id)
-    m = _as_classified(store.read(MANIFEST, only_batch=run_id))
-    store.append_batch(_rows(m).select(*RAW_FIELDS), RAW, run_id)
+    store.append_batch(manifest(classified, typed), MANIFEST, run_id)
+    stored = store.read(MANIFEST, only_batch=run_id)
+    m = _as_classified(stored)
+    good = stored.where("bad is null") if typed else stored
+    store.append_batch(_rows(good).select(*RAW_FIELDS), RAW, run_id)
+    if typed:
+        store.append_batch(stored.where("bad is not null").select("object_key", "bad.*", "body"), HELD_BACK, run_id)
     store.append_batch(C.corrupt_objects(m), QUARANTINE, run_id)
     store.append_batch(C.late_objects(m), LATE, run_id)
     store.append_batch(C.load_counts(m), COUNTS, run_id)
@@ -111,6 +137,17 @@ def run_load(store: TableStore, listing: DataFrame, tracked_symbols: DataFrame,
     return LoadRun(store, run_id)
 
 
+def load_object_folder(store: TableStore, path: str, tracked_symbols: DataFrame) -> LoadRun:
+    """Take over a folder with one file per object: the first load of every tracked symbol.
+
+    The allow-list is small, so its symbols go to the driver to pick the files to open.
+    """
+    symbols = [row["symbol"] for row in C.tracked_list(tracked_symbols).collect()]
+    listing = read_object_folder(store.spark, path, symbols)
+    none = store.spark.createDataFrame([], "symbol string, last_ts long")
+    return run_load(store, listing, tracked_symbols, none, run_id=1)
+
+
 def utc_day(ts) -> F.Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

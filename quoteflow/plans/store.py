@@ -8,6 +8,13 @@
   excludes whatever an interrupted earlier attempt of that batch wrote.
 * ``write_version`` / ``read_version``: small tables (cursors) kept as numbered
   versions, the newest version at or below a run being current.
+* ``write_months`` / ``read_months``: tables partitioned by month of which a run
+  rewrites only some months.  Each rewritten month gets a folder of its own, and a
+  small list written last says which folder is current, so readers never see half a
+  run and a rerun changes nothing.
+
+Versions that no later run or its replay can need are removed, but only folders that this
+object wrote itself.
 """
 
 from __future__ import annotations
@@ -21,6 +28,8 @@ from ..session import new_work_dir
 
 BATCH = "batch"
 VERSION = "version"
+MONTH = "trade_month"
+KEEP_VERSIONS = 3  # the current one, the one a replay starts from, and one for readers still at work
 
 
 class TableStore:
@@ -30,6 +39,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, T.StructType] = {}
+        self._written: dict[str, set[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -83,10 +93,15 @@ class TableStore:
         laid_out.write.mode("overwrite").partitionBy(date_col).parquet(self.path(name))
 
     def append_batch(self, df: DataFrame, name: str, batch_id: int,
-                     partition_by: tuple[str, ...] = ()) -> None:
-        """Append ``df`` as batch ``batch_id``; rerunning the batch replaces it."""
+                     partition_by: tuple[str, ...] = (), staging: bool = False) -> None:
+        """Append ``df`` as batch ``batch_id``; rerunning the batch replaces it.
+
+        A staging table serves one batch only, so its earlier batches are removed.
+        """
         extra = [(p, df.schema[p].dataType) for p in partition_by]
         self._remember(name, df.schema, (BATCH, T.IntegerType()), *extra)
+        if partition_by:  # few files for each folder; a large folder is still written by several tasks
+            df = df.hint("rebalance", *partition_by)
         (
             df.withColumn(BATCH, F.lit(int(batch_id)))
             .write.mode("overwrite")
@@ -94,17 +109,23 @@ class TableStore:
             .partitionBy(BATCH, *partition_by)
             .parquet(self.path(name))
         )
+        if staging:
+            self._retire(name, {f"{BATCH}={batch_id}"}, lambda folder: folder != f"{BATCH}={batch_id}")
 
     def read(self, name: str, before_batch: int | None = None,
-             only_batch: int | None = None, after_batch: int | None = None) -> DataFrame | None:
+             only_batch: int | None = None, after_batch: int | None = None,
+             months: list[str] | None = None) -> DataFrame | None:
         """The table, or ``None`` before its first write.
 
         Batch-keyed tables can be limited to batches below ``before_batch``, above
-        ``after_batch`` or to one batch; the filters prune whole partitions.
+        ``after_batch`` or to one batch, and those partitioned by month to ``months``; the
+        filters prune whole partitions.
         """
         if not self.exists(name):
             return None
         df = self._scan(name)
+        if months is not None:
+            df = df.where(F.col(MONTH).isin(months))
         if BATCH in df.columns:
             if before_batch is not None:
                 df = df.where(F.col(BATCH) < before_batch)
@@ -131,6 +152,16 @@ class TableStore:
             .partitionBy(VERSION)
             .parquet(self.path(name))
         )
+        self._retire(name, {f"{VERSION}={version}"}, lambda folder: int(folder.rpartition("=")[2]) <= version - KEEP_VERSIONS)
+
+    def _retire(self, name: str, written: set[str], obsolete) -> None:
+        """Note folders of a table written by this object, and remove its obsolete ones."""
+        own = self._written.setdefault(name, set())
+        own |= written
+        for folder in [folder for folder in own if obsolete(folder)]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{folder}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            own.discard(folder)
 
     def read_version(self, name: str, at_most: int | None = None) -> DataFrame | None:
         """The newest version at or below ``at_most`` (the newest overall if None)."""
@@ -141,3 +172,38 @@ class TableStore:
             df = df.where(F.col(VERSION) <= at_most)
         newest = df.agg(F.max(VERSION).alias("_v"))
         return df.join(F.broadcast(newest), F.col(VERSION) == F.col("_v")).drop(VERSION, "_v")
+
+    def _current_months(self, name: str, at_most: int | None) -> dict[str, int]:
+        """The version that holds each month: one entry per month."""
+        parts = self.read_version(f"{name}_months", at_most)
+        return {} if parts is None else {row[MONTH]: row["part"] for row in parts.collect()}
+
+    def write_months(self, df: DataFrame, name: str, version: int, months: list[str]) -> None:
+        """Replace ``months`` by the rows of ``df``, which lie in them, as version ``version``; other months keep their files."""
+        self._remember(name, df.schema, (MONTH, T.StringType()), (VERSION, T.IntegerType()))
+        current = self._current_months(name, version - 1) | dict.fromkeys(months, version)
+        (
+            df.withColumn(VERSION, F.lit(int(version)))
+            .hint("rebalance", MONTH)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH, VERSION)
+            .parquet(self.path(name))
+        )
+        listed = self.spark.createDataFrame(list(current.items()), f"{MONTH} string, part int").coalesce(1)
+        self.write_version(listed, f"{name}_months", version)
+        folder = lambda month, part: f"{MONTH}={month}/{VERSION}={part}"
+        needed = {folder(*part) for back in range(KEEP_VERSIONS) if version - back >= 0
+                  for part in self._current_months(name, version - back).items()}
+        self._retire(name, {folder(month, version) for month in months}, lambda part: part not in needed)
+
+    def read_months(self, name: str, at_most: int | None = None, months: list[str] | None = None) -> DataFrame | None:
+        """The table as of version ``at_most`` (the newest if None), limited to ``months`` if given.
+
+        The current folders are named in a filter on partitions, so no other is opened.
+        """
+        if not self.exists(name):
+            return None
+        parts = self._current_months(name, at_most)
+        wanted = [f"{month}/{part}" for month, part in parts.items() if months is None or month in months]
+        return self._scan(name).where(F.concat_ws("/", MONTH, VERSION).isin(wanted)).drop(VERSION)

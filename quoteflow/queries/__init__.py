@@ -43,6 +43,7 @@ from .ingest import (
 from .loads import (
     advanced_cursors,
     backfill_new_symbols,
+    compact_landing,
     corrupt_objects,
     effective_cursors,
     late_objects,
@@ -50,7 +51,10 @@ from .loads import (
     load_new_quotes,
     load_runs_replay,
     raw_load_and_clean,
+    recover_late_objects,
     refresh_decision,
+    replay_load_and_refresh,
+    typed_load,
     untracked_objects,
 )
 from .reports import (
@@ -65,6 +69,7 @@ from .reports import (
     session_coverage,
     silver_quality_report,
     symbol_coverage,
+    symbol_freshness,
 )
 from .incremental import (
     indicators_incremental,

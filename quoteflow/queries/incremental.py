@@ -59,9 +59,9 @@ def _bars_after_two_runs(spark: SparkSession, folder: str, label: str) -> Increm
     models = IncrementalModels(TableStore.fresh(spark, label))
     r = raw(spark, folder)
     models.update_silver(r.where(F.col("fetched_at") < SPLIT_AT), 1)
-    models.rebuild_bars(1)
+    models.refresh_days(1)
     models.update_silver(r, 2)
-    models.refresh_bars(2)
+    models.refresh_days(2)
     return models
 
 
@@ -71,15 +71,14 @@ def ohlc_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def indicators_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Indicator panel after run 2, recomputed from each symbol's first touched bar."""
+    """Indicator panel after run 2, recomputed where windows hold a touched bar."""
     models = IncrementalModels(TableStore.fresh(spark, "panel-inc"))
     r = raw(spark, folder)
-    models.update_silver(r.where(F.col("fetched_at") < SPLIT_AT), 1)
-    models.rebuild_bars(1)
-    models.rebuild_panel(1)
-    models.update_silver(r, 2)
-    models.refresh_bars(2)
-    return models.refresh_panel(2).select(*PANEL_COLUMNS)
+    for run_id, rows in enumerate([r.where(F.col("fetched_at") < SPLIT_AT), r], 1):
+        models.update_silver(rows, run_id)
+        models.refresh_days(run_id)
+        models.refresh_panel(run_id)
+    return models.panel(2).select(*PANEL_COLUMNS)
 
 
 def silver_by_trade_date(spark: SparkSession, folder: str) -> DataFrame:

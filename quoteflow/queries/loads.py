@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ..operators.bars import daily_ohlc
 from ..operators.quotes import clean_quotes
 from ..plans import load as P
+from ..plans.merge import merge_landing, merged_counts
+from ..plans.repair import changed_bars, lost_quotes
+from ..plans.replay import replay_history
 from ..plans.store import TableStore
 from ..schemas import LANDED_COLUMNS, RAW_FIELDS, SILVER_COLUMNS
 from ..sources import cursors as C
@@ -83,10 +86,42 @@ def load_runs_replay(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "tracked_symbols"),
         read_table(spark, folder, "load_cursors"),
     )
-    store.overwrite(changes, "cursor_changes", partition_by=("run_date",))
+    store.overwrite_by_date(changes, "cursor_changes", "run_date")
     return loaded.select("run_date", *LANDED_COLUMNS)
 
 
+def replay_load_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily loads and incremental refreshes replayed: the KPI history, with the run that added each row."""
+    loaded, _ = P.replay_daily_loads(
+        read_table(spark, folder, "landing_writes"),
+        read_table(spark, folder, "tracked_symbols"),
+        read_table(spark, folder, "load_cursors"),
+    )
+    return replay_history(loaded)
+
+
+def typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One load that holds back rows the raw table can't store; per object, whether it was appended and why not."""
+    store = TableStore.fresh(spark, "typed-load")
+    listing, tracked, cursors = _inputs(spark, folder)
+    run = P.run_load(store, listing, tracked, cursors, run_id=1, typed=True)
+    return run.judged()
+
+
+def compact_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the landing store's objects into few files; per symbol, what the merged store holds."""
+    store = TableStore.fresh(spark, "merged")
+    return merged_counts(merge_landing(store, read_table(spark, folder, "landing_writes"), 1))
+
+
+def recover_late_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Add quotes that cursors skipped to the raw table; the daily bars that this changes."""
+    store = TableStore.fresh(spark, "repair")
+    raw = read_table(spark, folder, "raw_quotes")
+    store.append_batch(lost_quotes(_classified(spark, folder), raw), P.RAW, 1)
+    return changed_bars(raw, raw.select(*RAW_FIELDS).unionByName(store.read(P.RAW).select(*RAW_FIELDS)))
+
+
 def raw_load_and_clean(spark: SparkSession, folder: str) -> DataFrame:
     """One load, then silver rebuilt over the old raw rows plus the loaded ones."""
     store = TableStore.fresh(spark, "load")

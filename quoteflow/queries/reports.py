@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import bars as B
 from ..operators import market as K
 from ..operators import quotes as Q
 from ..operators import reports as R
+from ..sources.landing import parse_object_keys
+from ..sources.messages import decode_messages
+from ..sources.responses import stamp_quotes
 from ..sources.tables import read_table
 from .common import raw, silver
 
@@ -35,6 +39,20 @@ def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
                              B.daily_ohlc(silver(spark, folder)))
 
 
+def symbol_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tracked symbol, the newest fetch time at each stage from poll to clean table, to see where it is stuck."""
+    table = lambda name: read_table(spark, folder, name)
+    r = table("raw_quotes")
+    return R.symbol_freshness(table("tracked_symbols"), {
+        "last_polled": stamp_quotes(table("api_responses")).select("symbol", "fetched_at"),
+        "last_published": decode_messages(table("quote_messages")).select("symbol", "fetched_at"),
+        "last_landed": parse_object_keys(table("landing_writes")).select("symbol", "landed_ts"),
+        "last_loaded": table("load_cursors").select("symbol", "last_ts"),
+        "last_raw": r.select("symbol", "fetched_at"),
+        "last_clean": Q.clean_quotes(r).select("symbol", F.unix_seconds("fetched_at")),
+    })
+
+
 def approx_distinct_market_times(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct market seconds per symbol and New York month."""
     return R.approx_distinct_market_times(raw(spark, folder))

@@ -66,7 +66,7 @@ def stream_kpi_history(spark: SparkSession, folder: str) -> DataFrame:
     models = IncrementalModels(TableStore.fresh(spark, "history-stream"))
     raw = stream_table(spark, folder, "raw_quotes")
     _twice(lambda: SM.run_silver_stream(raw, models, models.store.path("_checkpoint"), with_history=True))
-    return models.store.read("kpi_history")
+    return models.history()
 
 
 def stream_load_cursor(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def stream_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     tracked = read_table(spark, folder, "tracked_symbols")
     cursors = read_table(spark, folder, "load_cursors")
     _twice(lambda: SL.run_end_to_end(messages, store, tracked, cursors, store.path("_checkpoint")))
-    return store.read("ohlc_daily").select(*OHLC_COLUMNS)
+    return IncrementalModels(store).bars().select(*OHLC_COLUMNS)
 
 
 def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,11 +141,11 @@ LANDED_FILE_SCHEMA = T.StructType(
 )
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The landing store as a write log: ``object_key``, ``body``, ``written_at``.
+def read_landing(spark: SparkSession, path: str, symbols: list[str] | None = None) -> DataFrame:
+    """The landing store as a write log: ``object_key``, ``body``, ``written_at``, message position and batch.
 
-    Later writes of a key replace earlier ones when the listing is taken with
-    ``latest_writes``; message position breaks ties in write time.
+    Later writes of a key replace earlier ones when the listing is taken with ``last_landed``.  With
+    ``symbols``, only the folders of these are opened.
     """
     files = (
         spark.read.schema(LANDED_FILE_SCHEMA)
@@ -154,12 +154,18 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
         .option("recursiveFileLookup", "false")
         .json(path)
     )
-    return files.select("object_key", "body", "written_at", "partition", "offset")
+    if symbols is not None:
+        files = files.where(F.col("prefix").isin(symbols))
+    return files.select("object_key", "body", "written_at", "partition", "offset", "batch")
 
 
-def landing_listing(spark: SparkSession, path: str) -> DataFrame:
+def landing_listing(spark: SparkSession, path: str, symbols: list[str] | None = None) -> DataFrame:
     """Current listing of a landing store: latest write per key."""
-    log = read_landing(spark, path)
+    return last_landed(read_landing(spark, path, symbols))
+
+
+def last_landed(log: DataFrame) -> DataFrame:
+    """The latest write of each key; message position breaks ties in write time."""
     w = Window.partitionBy("object_key").orderBy(
         F.col("written_at").desc(), F.col("partition").desc(), F.col("offset").desc()
     )
@@ -167,6 +173,24 @@ def landing_listing(spark: SparkSession, path: str) -> DataFrame:
     return top.select("object_key", "body", "written_at")
 
 
+def read_object_folder(spark: SparkSession, path: str, symbols: list[str] | None = None) -> DataFrame:
+    """A folder that holds one file per object, ``{symbol}/{second}.json``, as a listing.
+
+    Keys come from the files' paths and the write time from their dates.  With ``symbols``, files of others are
+    left out before any is opened.  Hidden files (names that start with ``_`` or ``.``) aren't listed.
+    """
+    files = (
+        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        .select("value", "_metadata.file_path", "_metadata.file_modification_time")
+    )
+    # Paths are URL-encoded, except that a plus sign stands for itself.
+    place = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    key = F.substring_index(place, "/", -2)
+    if symbols is not None:
+        files = files.where(key_symbol(key).isin(symbols))
+    return files.select(key.alias("object_key"), F.col("value").alias("body"), F.col("file_modification_time").alias("written_at"))
+
+
 def listing_fields(listing: DataFrame) -> DataFrame:
     """Parse a listing's bodies into ``object_key``, ``landed_ts`` and the ten fields."""
     from ..functions.jsonfields import is_json_object, parse_body, quote_fields

@@ -8,12 +8,11 @@ not load an object twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans import load as P
-from ..plans.incremental import IncrementalModels
-from ..plans.refresh import rebuild_gold, refresh_models
+from ..plans.incremental import SILVER, IncrementalModels
 from ..plans.store import TableStore
 from ..schemas import RAW_FIELDS
 from ..sources import landing as L
@@ -24,31 +23,25 @@ WRITE_LOG = "landing_writes"
 RUN_LOG = "refresh_runs"
 
 
-def _latest_for(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """Latest write of each key in ``keys`` among all logged writes."""
-    w = Window.partitionBy("object_key").orderBy(F.col("written_at").desc(), F.col("body").desc())
-    scoped = log.join(keys.select("object_key").distinct(), "object_key", "left_semi")
-    return scoped.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        "object_key", "body", "written_at")
-
-
 def load_batches(store: TableStore, tracked_symbols: DataFrame, initial_cursors: DataFrame,
                  raw_base: DataFrame | None = None, refresh: bool = False):
-    """A ``foreachBatch`` function over landing writes: log, load, optionally refresh."""
+    """A ``foreachBatch`` function over landing writes: log, load, optionally refresh.
+
+    Only the batch's own writes are looked at: an object written before has been loaded, so it is
+    late whatever it holds now.  The first refresh also takes the raw rows of ``raw_base``.
+    """
+    models = IncrementalModels(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_id = batch_id + 1
         store.append_batch(batch.select("object_key", "body", "written_at"), WRITE_LOG, run_id)
-        log = store.read(WRITE_LOG, before_batch=run_id + 1)
-        listing = _latest_for(log, store.read(WRITE_LOG, only_batch=run_id))
-        run = P.run_load(store, listing, tracked_symbols, initial_cursors, run_id)
+        listing = L.latest_writes(store.read(WRITE_LOG, only_batch=run_id))
+        run = P.run_load(store, listing, tracked_symbols, initial_cursors, run_id, typed=True)
         decision = run.refresh().collect()[0]
         refreshed = bool(refresh and decision.refresh)
         if refreshed:
-            raw = run.raw()
-            if raw_base is not None:
-                raw = raw_base.unionByName(raw)
-            refresh_models(store, raw)
+            first = raw_base is not None and store.last_batch(SILVER, before_batch=run_id) is None
+            models.refresh(raw_base.select(*RAW_FIELDS).unionByName(run.new_raw()) if first else run.new_raw(), run_id)
         spark = batch.sparkSession
         entry = spark.createDataFrame(
             [(run_id, int(decision.new_objects), refreshed)],
@@ -85,30 +78,23 @@ def run_minute_schedule(writes: DataFrame, store: TableStore, tracked_symbols: D
 
 
 def end_to_end_batches(store: TableStore, tracked_symbols: DataFrame, initial_cursors: DataFrame):
-    """A ``foreachBatch`` function over topic messages: land, load, silver, history, gold."""
+    """A ``foreachBatch`` function over topic messages: land, load, then bring all models up to date.
+
+    Each step reads the batch and the months it touches, not what earlier batches landed.
+    """
     models = IncrementalModels(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_id = batch_id + 1
         tagged = batch.persist()
         good, bad = M.split_messages(tagged, keep=("partition", "offset", "timestamp"))
-        landed = L.landing_records(good)
-        L.write_landing(landed, store.path("landing"), batch_id=run_id)
+        L.write_landing(L.landing_records(good), store.path("landing"), batch_id=run_id)
         store.append_batch(bad, "undecodable_messages", run_id)
-        log = L.read_landing(batch.sparkSession, store.path("landing"))
-        keys = landed.select("object_key")
-        w = Window.partitionBy("object_key").orderBy(
-            F.col("written_at").desc(), F.col("partition").desc(), F.col("offset").desc())
-        listing = (log.join(keys.distinct(), "object_key", "left_semi")
-                   .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-                   .select("object_key", "body", "written_at"))
-        run = P.run_load(store, listing, tracked_symbols, initial_cursors, run_id)
-        new_raw = store.read(P.RAW, only_batch=run_id).select(*RAW_FIELDS)
-        models.update_silver(new_raw, run_id)
-        models.update_history(run_id)
-        if run.refresh().collect()[0].refresh:
-            rebuild_gold(store, models.silver())
         tagged.unpersist()
+        landed = L.read_landing(batch.sparkSession, store.path("landing")).where(F.col("batch") == run_id)
+        run = P.run_load(store, L.last_landed(landed), tracked_symbols, initial_cursors, run_id, typed=True)
+        if run.refresh().collect()[0].refresh:
+            models.refresh(run.new_raw(), run_id)
 
     return handle
 
@@ -117,5 +103,3 @@ def run_end_to_end(messages: DataFrame, store: TableStore, tracked_symbols: Data
                    cursors: DataFrame, checkpoint: str) -> None:
     run_available(messages.writeStream.foreachBatch(end_to_end_batches(store, tracked_symbols, cursors)),
                   checkpoint)
-
-

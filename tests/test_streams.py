@@ -107,7 +107,7 @@ def test_silver_stream_is_insert_only_and_unique(spark, odd):
     # Every stored key is a key that some fetch made valid; the first stored row is never replaced.
     full_keys = clean_quotes(read_table(spark, odd, "raw_quotes")).select("symbol", "market_timestamp_raw")
     assert silver.count() >= 0.95 * full_keys.count()
-    assert models.store.read("kpi_history").count() == silver.count()
+    assert models.history().count() == silver.count()
 
 
 def test_history_makes_up_for_a_run_left_out(spark, odd):
