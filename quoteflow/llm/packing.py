@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,25 +27,26 @@ def byte_level_encoding(path: str):
     """A fast encoder with the vocabulary of a byte-level BPE ``tokenizer.json``.
 
     Such files write each byte as a printable character and number the merges in order, so
-    the ids rank the merges.  Names of special tokens inside a text are ordinary text.
+    the ids rank the merges.  The file also lists added tokens, which a text may hold by name.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary, added = content["model"]["vocab"], {token["content"]: token["id"] for token in content["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in set(printable)]
     to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
-    ranks = {bytes(map(to_byte.__getitem__, piece)): i for piece, i in vocabulary.items() if all(c in to_byte for c in piece)}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = {piece: i for piece, i in vocabulary.items() if piece not in added and all(c in to_byte for c in piece)}
+    ranks = {bytes(map(to_byte.__getitem__, piece)): i for piece, i in plain.items()}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 class Encoder:
     """Token ids of many texts, encoding each distinct word of a slice once.
 
     No token crosses the start of a space that a word follows.  Texts where two white-space
-    characters meet after a space are rare and are encoded whole.
+    characters meet after a space, or that hold an added token, are rare and are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -54,8 +56,11 @@ class Encoder:
         for piece, i in ranks.items():
             self.bytes_of[i] = len(piece)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        marks = [r"^(\s|\p{Z}|$)", r"[\x1c-\x1f\x85]", *map(re.escape, self.encoding.special_tokens_set)]
+        self.odd = "|".join(marks)
+
+    def _ids(self, text: str, added: frozenset[str] | set[str] = frozenset()) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special=added, disallowed_special=())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         lists = pc.split_pattern(pc.fill_null(texts, ""), " ")
@@ -70,7 +75,7 @@ class Encoder:
         last = np.searchsorted(token_ends, word_ends, side="right")
         first = np.r_[0, last[:-1]]
         # A unit that starts with white space, or is empty, may merge with the space before it.
-        odd = pc.match_substring_regex(coded.dictionary, r"^(\s|\p{Z}|$)|[\x1c-\x1f\x85]").to_numpy(zero_copy_only=False)
+        odd = pc.match_substring_regex(coded.dictionary, self.odd).to_numpy(zero_copy_only=False)
         sizes = (last - first)[codes]
         ends = np.r_[0, np.cumsum(sizes)]
         tokens = ids[np.repeat(first[codes] - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -79,7 +84,7 @@ class Encoder:
         for i in range(len(texts)):
             a, b = offsets[i], offsets[i + 1]
             if odd_before[b] > odd_before[a]:
-                out.append(self._ids(texts[i].as_py() or ""))
+                out.append(self._ids(texts[i].as_py() or "", self.encoding.special_tokens_set))
             else:
                 start = self._ids(lists[i][0].as_py())  # the first word has no space before it
                 out.append(np.concatenate([start, tokens[ends[a + 1] : ends[b]]]))

@@ -63,7 +63,8 @@ def test_secrets_by_pattern_and_by_character_model(spark):
 
 
 def test_packing_is_gapless_and_near_the_lower_bound(spark):
-    texts = [*ODD, *[sentence(i * 7, 3 + i * 13 % 900) for i in range(150)]]
+    marked = ["a <|endoftext|> b", "x<|endoftext|>", "<|endoftext|>  y", " <|endoftext|>\n<|endoftext|"]
+    texts = [*ODD, *marked, *[sentence(i * 7, 3 + i * 13 % 900) for i in range(150)]]
     packed = packing.pack_pieces(packing.token_pieces(documents(spark, texts)), 1024).toPandas()
     from tokenizers import Tokenizer
 
@@ -218,3 +219,36 @@ def test_pages_keep_their_text_on_a_site_with_many_copies(spark):
 ])
 def test_empty_tables(spark, operator):
     assert operator(documents(spark, [])).count() == 0
+
+
+def test_lines_go_only_for_a_similar_line_that_stays(spark):
+    # Chains of single edits mustn't remove lines that differ by more.
+    texts = [f"Exam question {i:02} asks for an answer\nown words {i * 7919}" for i in range(100)]
+    left = lines.drop_repeated_lines(documents(spark, texts)).collect()
+    gone = {r.doc_id for r in left if r.n_removed}
+    near = {i for i in range(1, 100) if i < 10 or i % 10 == 0}
+    assert gone == near
+
+
+def test_variants_of_common_lines_equal_a_plain_search(spark):
+    rng = np.random.default_rng(4)
+    letters = np.array(list("abcdefgh "))
+    bases = ["".join(rng.choice(letters, 40)).replace(" ", "x") for _ in range(12)]
+    rows = []
+    for i in range(300):
+        line = list(bases[i % 12])
+        for _ in range(rng.integers(0, 3)):
+            at = rng.integers(0, 40)
+            line[at : at + rng.integers(0, 2)] = rng.choice(letters[:8], rng.integers(0, 2))
+        rows.append("".join(line))
+    counts = Counter(rows)
+    order = sorted(counts, key=lambda line: (-counts[line], rows.index(line)))
+    near = {x: {y for y in order[: order.index(x)] if lines.within_edits(x, y, 1)} for x in order}
+    found = {r.doc_id: r.n_removed for r in lines.drop_repeated_lines(documents(spark, rows)).collect()}
+    leaders = {line for line in order if not near[line]}
+    for i, line in enumerate(rows):
+        if found[i]:
+            assert counts[line] > 1 or near[line]
+        elif near[line] & leaders:  # a variant of a line that stays
+            leader = min(near[line] & leaders, key=order.index)
+            assert counts[leader] + sum(counts[x] for x in order if leader in near[x]) < 5
