@@ -40,6 +40,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._schemas: dict[str, T.StructType] = {}
         self._written: dict[str, set[str]] = {}
+        self._months: dict[tuple[str, int], dict[str, int]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -174,7 +175,9 @@ class TableStore:
         return df.join(F.broadcast(newest), F.col(VERSION) == F.col("_v")).drop(VERSION, "_v")
 
     def _current_months(self, name: str, at_most: int | None) -> dict[str, int]:
-        """The version that holds each month: one entry per month."""
+        """The version that holds each month: one entry per month; lists written by this object are remembered."""
+        if (name, at_most) in self._months:
+            return self._months[name, at_most]
         parts = self.read_version(f"{name}_months", at_most)
         return {} if parts is None else {row[MONTH]: row["part"] for row in parts.collect()}
 
@@ -192,6 +195,8 @@ class TableStore:
         )
         listed = self.spark.createDataFrame(list(current.items()), f"{MONTH} string, part int").coalesce(1)
         self.write_version(listed, f"{name}_months", version)
+        self._months[name, version] = current
+        self._months.pop((name, version - KEEP_VERSIONS), None)
         folder = lambda month, part: f"{MONTH}={month}/{VERSION}={part}"
         needed = {folder(*part) for back in range(KEEP_VERSIONS) if version - back >= 0
                   for part in self._current_months(name, version - back).items()}
