@@ -26,6 +26,8 @@ BLOCKS = frozenset(
 )
 # Names of parts that other people wrote.  They differ from page to page, so only their name tells them.
 FOREIGN = frozenset("ad ads advert adverts advertisement advertisements sponsored comment comments disqus replies respond".split())
+# Names such as "comments-open" say something about a page, not what a part holds.
+STATES = frozenset("open closed enabled disabled no has with without".split())
 # Words in class, id and role attributes that often mark boilerplate; the site's other pages decide.
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored promo promotion nav navbar navigation menu"
@@ -39,6 +41,16 @@ LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.3
 
 
+def _words(name: str) -> list[str]:
+    return [word for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if word]
+
+
+def _is_foreign(named: str) -> bool:
+    """Whether one of an element's names starts or ends with a word for adverts or comments, as in "comments-area"."""
+    names = [words for name in named.split() if (words := _words(name))]
+    return any(not FOREIGN.isdisjoint((words[0], words[-1])) and STATES.isdisjoint(words) for words in names)
+
+
 class Blocks(HTMLParser):
     """Blocks of text of one page, as (path of styled elements, inside an article, noise, doubt, text).
 
@@ -71,13 +83,14 @@ class Blocks(HTMLParser):
             self._close_open(tag)
         _, path, article, noise, doubt = self.stack[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower()))
-        inside = article or tag in ("article", "main") and not noise
+        words = set(_words(named))
         noise = noise or tag in NOISE or tag == "header" and not article
+        inside = article or tag in ("article", "main") and not noise
         if tag in ("article", "main"):
             doubt = min(doubt, 1)
+            noise = noise or article and _is_foreign(named)  # an article in an article is a comment or a teaser
         elif tag not in ("html", "body") and not (article and (tag in HEADINGS or "header" in words)):
-            noise = noise or not FOREIGN.isdisjoint(named.lower().split())
+            noise = noise or _is_foreign(named)
             doubt = max(doubt, 2 - article) if words & NOISE_WORDS else doubt
         styled = tag in BLOCKS or tag in NOISE
         self.stack.append((tag, f"{path}/{tag}.{named}" if styled else path, inside, noise, doubt))

@@ -205,6 +205,16 @@ def test_articles_and_their_headers_stay_whatever_their_names(spark):
     assert found == {0: "Title 0\nText 0\nShare this"} | {i: f"Title {i}\nText {i}" for i in range(1, 11)}
 
 
+@pytest.mark.parametrize("count", [1, 12])
+def test_comments_and_adverts_go_wherever_they_stand(spark, count):
+    # Made-up pages with comments in articles of their own and adverts between paragraphs.
+    page = "<body class='comments-open'><article class='post no-comments'><p>Text %d</p><div class='ad-slot'>Buy %d</div><p>More</p>" \
+           "<article class='comment odd'>Nested %d</article></article><section class='comments-area'><article class='comment-body'>Me too %d</article></section></body>"
+    rows = [(i, "http://a.example/", page % (i, i, i, i)) for i in range(count)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}\nMore" for i in range(count)}
+
+
 def test_pages_keep_their_text_on_a_site_with_many_copies(spark):
     # Made-up pages: 40 equal ones and 10 others.
     texts = ["Same"] * 40 + [f"Text {i}" for i in range(10)]
