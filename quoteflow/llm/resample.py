@@ -116,10 +116,11 @@ def bucket_gains(corpus: DataFrame, target: DataFrame, buckets: int = BUCKETS, l
     every = corpus.sparkSession.range(buckets).select(F.col("id").alias("bucket"))
     both = every.join(bucket_counts(corpus, buckets, longest).withColumnRenamed("n", "s"), "bucket", "left")
     both = both.join(bucket_counts(target, buckets, longest).withColumnRenamed("n", "t"), "bucket", "left").fillna(0, ["s", "t"])
-    whole = both.agg(F.sum("s").alias("all_s"), F.sum("t").alias("all_t"))
+    everything = Window.partitionBy()  # one row for each bucket, so a single task holds them all
+    both = both.withColumns({f"all_{side}": F.sum(side).over(everything) for side in "st"})
     more = lambda count, by: (F.col(count) + by).cast("double")
     ratio = more("t", 1) * more("all_s", buckets) / (more("s", 1) * more("all_t", buckets))
-    return both.join(F.broadcast(whole)).select("bucket", F.floor(F.ln(ratio) * 1000).alias("gain"))
+    return both.select("bucket", F.floor(F.ln(ratio) * 1000).alias("gain"))
 
 
 def _weigh(batches: Iterator[pa.RecordBatch], gains: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
