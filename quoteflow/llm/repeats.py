@@ -112,7 +112,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX
     texts = docs.select("doc_id", "text")
     profiles = texts.mapInArrow(
         partial(_profiles, window=window, prefix=prefix), f"doc_id {kind}, n_words long, print_a long, print_b long, prefixes array<long>"
-    ).checkpoint()
+    )
+    profiles = stored(profiles)  # compressed, unlike a checkpoint
     key = ["print_a", "print_b", "n_words"]
     long = profiles.where(F.col("n_words") >= window)
     groups = long.groupBy(*key, "prefixes").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
