@@ -38,6 +38,22 @@ def daily_ohlc(silver: DataFrame) -> DataFrame:
     )
 
 
+def bars_with_restated_close(silver: DataFrame) -> DataFrame:
+    """Daily bars with the previous close that the vendor gave at the tick of ``open``.
+
+    Unlike the bar before, that close already allows for share splits.
+    """
+    ticks = _with_day(silver).where(positive(F.col("current_price")))
+    price = F.col("current_price")
+    return ticks.groupBy("symbol", "trade_date").agg(
+        F.min_by(price, "_order").alias("open"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max_by(price, "_order").alias("close"),
+        F.min_by("prev_close", "_order").alias("restated_close"),
+    )
+
+
 def candlesticks(silver: DataFrame, last_n: int | None = None) -> DataFrame:
     """Daily candles: vendor day range as wick, first / last tick, mean price.
 

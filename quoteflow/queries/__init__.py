@@ -60,6 +60,8 @@ from .loads import (
 from .reports import (
     approx_daily_median_price,
     approx_distinct_market_times,
+    bar_revisions,
+    correlated_symbols,
     daily_returns_volatility,
     daily_tick_counts,
     fetch_lag_daily,
@@ -68,6 +70,8 @@ from .reports import (
     rsi_alerts,
     session_coverage,
     silver_quality_report,
+    sma_crossover_backtest,
+    split_adjusted_bars,
     symbol_coverage,
     symbol_freshness,
 )
@@ -89,5 +93,6 @@ from .streams import (
     stream_end_to_end,
     stream_kpi_history,
     stream_load_cursor,
+    stream_price_alerts,
     stream_silver_upsert,
 )

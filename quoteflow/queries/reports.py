@@ -9,6 +9,7 @@ from ..operators import bars as B
 from ..operators import market as K
 from ..operators import quotes as Q
 from ..operators import reports as R
+from ..operators import research as S
 from ..sources.landing import parse_object_keys
 from ..sources.messages import decode_messages
 from ..sources.responses import stamp_quotes
@@ -86,3 +87,23 @@ def market_day_summary(spark: SparkSession, folder: str) -> DataFrame:
 def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and trading date, the share of session minutes with a tick, to find polling gaps."""
     return K.session_coverage(silver(spark, folder))
+
+
+def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars as known at the end of their own day, beside today's version, so that backtests use no later knowledge."""
+    return S.bar_revisions(raw(spark, folder))
+
+
+def split_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars in terms of today's shares, so that a split doesn't look like a crash."""
+    return S.split_adjusted_bars(silver(spark, folder))
+
+
+def sma_crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, what holding only while the 50-bar average is above the 200-bar one would have earned."""
+    return S.sma_crossover_backtest(B.daily_ohlc(silver(spark, folder)))
+
+
+def correlated_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """For each symbol, the ten others whose daily returns move most like its own."""
+    return S.correlated_symbols(B.daily_ohlc(silver(spark, folder)))

@@ -17,6 +17,7 @@ from ..plans.store import TableStore
 from ..schemas import LANDED_COLUMNS, OHLC_COLUMNS, RAW_FIELDS, SILVER_COLUMNS
 from ..sources import landing as L
 from ..sources.tables import read_table
+from ..streaming import alerts as SA
 from ..streaming import consumer as SC
 from ..streaming import loader as SL
 from ..streaming import models as SM
@@ -45,6 +46,14 @@ def land_quote_stream(spark: SparkSession, folder: str) -> DataFrame:
     return L.listing_fields(listing).select(*LANDED_COLUMNS)
 
 
+def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts straight from the topic when a price moves five percent from the previous close; stop and resume."""
+    store = TableStore.fresh(spark, "alert-stream")
+    messages = stream_table(spark, folder, "quote_messages")
+    _twice(lambda: SA.run_alert_stream(messages, store, store.path("_checkpoint")))
+    return SA.current_alerts(store)
+
+
 def stream_daily_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Running raw poll counts per symbol and New York date from a raw stream."""
     store = TableStore.fresh(spark, "polls-stream")
