@@ -44,13 +44,13 @@ def _inner_prefixes(hashes: np.ndarray, window: int, prefix: int) -> tuple[np.nd
 def _profiles(batches: Iterator[pa.RecordBatch], window: int, prefix: int) -> Iterator[pa.RecordBatch]:
     """Number of words, a 128-bit name of the word sequence and the chosen prefixes of each text.
 
-    A prefix that occurs twice in the text is listed twice.
+    The first ``n_prefixes`` are distinct; those that occur twice in the text are listed again after them.
     """
     for batch in batches:
         for part in slices(batch):
             words = Words(part["text"])
             hashes = word_hashes(words.distinct)[words.codes]
-            prints, chosen = np.zeros((len(words.ends), 2), np.uint64), []
+            prints, chosen, distinct = np.zeros((len(words.ends), 2), np.uint64), [], np.zeros(len(words.ends), np.int32)
             for i, (end, count) in enumerate(zip(words.ends, words.counts)):
                 own = hashes[end - count : end]
                 if count:
@@ -63,12 +63,13 @@ def _profiles(batches: Iterator[pa.RecordBatch], window: int, prefix: int) -> It
                 once = np.unique(least)
                 found, times = np.unique(every[np.isin(every, once)], return_counts=True)
                 chosen.append(np.concatenate([found, found[times > 1]]))
+                distinct[i] = len(found)
             flat = np.concatenate(chosen) if chosen else np.zeros(0, np.uint64)
             offsets = np.r_[0, np.cumsum([len(c) for c in chosen])].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(words.counts.astype(np.int64)), pa.array(prints[:, 0].view(np.int64)),
-                 pa.array(prints[:, 1].view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(flat.view(np.int64)))],
-                names=["doc_id", "n_words", "print_a", "print_b", "prefixes"],
+                 pa.array(prints[:, 1].view(np.int64)), pa.array(distinct), pa.ListArray.from_arrays(offsets, pa.array(flat.view(np.int64)))],
+                names=["doc_id", "n_words", "print_a", "print_b", "n_prefixes", "prefixes"],
             )
 
 
@@ -92,9 +93,9 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, prefix: int) -> Ite
             rows = np.repeat(np.arange(part.num_rows), [len(f) for f in found])
             rows = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
-                [part["id"].take(rows), part["copies"].take(rows), pa.array(np.concatenate(found).astype(np.int32)),
+                [part["id"].take(rows), pa.array(np.concatenate(found).astype(np.int32)),
                  pa.array(np.concatenate(names[0]).view(np.int64)), pa.array((np.concatenate(names[1]) >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-                names=["id", "copies", "at", "name_a", "name_b"],
+                names=["id", "at", "name_a", "name_b"],
             )
 
 
@@ -111,23 +112,30 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
     profiles = texts.mapInArrow(
-        partial(_profiles, window=window, prefix=prefix), f"doc_id {kind}, n_words long, print_a long, print_b long, prefixes array<long>"
+        partial(_profiles, window=window, prefix=prefix),
+        f"doc_id {kind}, n_words long, print_a long, print_b long, n_prefixes int, prefixes array<long>",
     )
     profiles = stored(profiles)  # compressed, unlike a checkpoint
     key = ["print_a", "print_b", "n_words"]
     long = profiles.where(F.col("n_words") >= window)
-    groups = long.groupBy(*key, "prefixes").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    listed = groups.select("id", "copies", F.explode("prefixes").alias("prefix"))
-    shared = listed.groupBy("prefix").agg(F.sum("copies").alias("n")).where("n > 1").select("prefix")
-    wanted = merge_join(listed, shared, "prefix").groupBy("id").agg(F.collect_set("prefix").alias("shared"), F.first("copies").alias("copies"))
-    found = merge_join(texts.withColumnRenamed("doc_id", "id"), wanted, "id").select("id", "copies", "text", "shared")
-    places = found.mapInArrow(partial(_windows, window=window, prefix=prefix), f"id {kind}, copies long, at int, name_a long, name_b int")
-    places = stored(places)
+    # A prefix is shared if two sequences hold it; its second place in one sequence counts as another.  Both sides of
+    # the joins below come from tables, so that Spark can split a prefix or window that is very common.
+    listed = long.select("print_a", "n_prefixes", F.posexplode("prefixes").alias("place", "prefix"))
+    first = F.col("place") < F.col("n_prefixes")
+    holder = F.when(first, F.col("print_a")).otherwise(F.bitwise_not("print_a")).alias("holder")
+    shared = stored(listed.select("prefix", holder).groupBy("prefix").agg(
+        F.min("holder").alias("low"), F.max("holder").alias("high")).where("low <> high").select("prefix"))
+    wanted = merge_join(listed.where(first).select("prefix", "print_a"), shared, "prefix").groupBy("print_a").agg(
+        F.collect_set("prefix").alias("shared"))
+    groups = long.groupBy(*key).agg(F.min("doc_id").alias("id"))  # equal sequences are read once
+    wanted = merge_join(groups.select("print_a", "id"), wanted, "print_a").select("id", "shared")
+    found = merge_join(texts.withColumnRenamed("doc_id", "id"), wanted, "id").select("id", "text", "shared")
+    places = stored(found.mapInArrow(partial(_windows, window=window, prefix=prefix), f"id {kind}, at int, name_a long, name_b int"))
     names = ["name_a", "name_b"]
-    deep = places.groupBy(*names).agg(F.sum("copies").alias("n")).where("n > 1").select(*names)
-    starts = merge_join(places.drop("copies"), deep, names).groupBy("id").agg(F.collect_list("at").alias("starts"))
+    deep = stored(places.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*names))
+    starts = merge_join(places, deep, names).groupBy("id").agg(F.collect_list("at").alias("starts"))
     twins = long.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    whole = merge_join(profiles.drop("prefixes"), twins.select(*key, F.lit(True).alias("whole")), key, "left")
+    whole = merge_join(profiles.drop("n_prefixes", "prefixes"), twins.select(*key, F.lit(True).alias("whole")), key, "left")
     return merge_join(whole, starts.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("whole", F.lit(False)).alias("whole"), "starts"
     )
