@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +127,72 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
+def _sums(size: int, count: int, sums: int, most: int) -> int:
+    """Bit set of the sums up to ``most`` that up to ``count`` more parts of ``size`` make of the given ones."""
+    count, step = min(count, most // size), 1
+    while count:
+        step = min(step, count)
+        sums |= sums << step * size
+        count -= step
+        step *= 2
+    return sums & (2 << most) - 1
+
+
+def _dominated(filling: list[int], others: int, waste: int) -> bool:
+    """Whether one part (of the bit set ``others``) could be added to a filling or replace smaller parts of it.
+
+    The parts it replaces would fit wherever it would have gone, so the filling needn't be tried.
+    """
+    one = several = 0
+    for size in filling:
+        several |= several << size | one << size
+        one |= 1 << size
+    better = several | one << 1 | 2 if waste else several
+    span = 1
+    left = waste - 1 if waste else 0
+    while left > 0:
+        step = min(span, left)
+        better |= better << step
+        left -= step
+        span += step
+    return bool((better | several << waste) & others)
+
+
+def fillings(free: int, counts: dict[int, int], most_waste: int, easy_waste: int) -> Iterator[tuple[int, list[int], bool]]:
+    """All ways to fill ``free`` with the counted sizes, as waste, sizes and whether another filling dominates.
+
+    Those with few parts come first as long as they waste no more than ``easy_waste``, which keeps small sizes for
+    sequences that nothing else completes; then those with the least waste, largest sizes first.  Sets of reachable
+    sums lead straight to fillings, so no branch ends without one.
+    """
+    sizes = sorted((s for s, n in counts.items() if n and s <= free), reverse=True)
+    reach = [1]
+    for size in reversed(sizes):
+        reach.append(_sums(size, counts[size], reach[-1], free))
+    reach.reverse()  # reach[k]: sums of sizes[k:]
+
+    def ways(total: int) -> Iterator[list[int]]:
+        stack = [(0, total, [])] if reach[0] >> total & 1 else []
+        while stack:
+            at, left, taken = stack.pop()
+            if not left:
+                yield taken
+                continue
+            while sizes[at] > left:
+                at += 1
+            for copies in range(min(counts[sizes[at]], left // sizes[at]) + 1):  # the most copies are tried first
+                if reach[at + 1] >> left - copies * sizes[at] & 1:
+                    stack.append((at + 1, left - copies * sizes[at], taken + [sizes[at]] * copies))
+
+    wastes = range(min(most_waste, free) + 1)
+    easy = [(waste, taken) for waste in wastes[: easy_waste + 1] for taken in islice(ways(free - waste), 1)]
+    easy.sort(key=lambda filling: (len(filling[1]), filling[0]))
+    others = ((waste, taken) for waste in wastes for taken in islice(ways(free - waste), int(waste <= easy_waste), None))
+    for waste, taken in chain(easy, others):
+        left_out = sum(1 << s for s in sizes if s not in taken or counts[s] > taken.count(s))
+        yield waste, taken, _dominated(taken, left_out, waste)
+
+
 def best_filling(free: int, sizes: list[int], counts: dict[int, int], effort: int) -> list[int]:
     """The sizes that leave the least of ``free`` unused; of equally full ones, those with the largest last part.
 
@@ -168,24 +236,90 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
     return [(n, list(kind)) for kinds in open_at.values() for kind, n in kinds.items()]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, efforts: tuple[int, ...] = (50, 100, 200, 400, 1000)) -> list[tuple[int, list[int]]]:
+def fewest_possible(counts: dict[int, int], capacity: int = CAPACITY) -> int:
+    """A lower bound on the number of sequences.
+
+    For each limit, sizes over half the capacity need a sequence each, and sizes from the limit up to half
+    can only use the room beside those that leave as much as the limit.
+    """
+    best = -(-sum(s * n for s, n in counts.items()) // capacity)
+    large = sum(n for s, n in counts.items() if 2 * s > capacity)
+    for limit in [s for s in counts if 2 * s <= capacity]:
+        room = sum((capacity - s) * n for s, n in counts.items() if capacity < 2 * s <= 2 * (capacity - limit))
+        small = sum(s * n for s, n in counts.items() if limit <= s and 2 * s <= capacity)
+        best = max(best, large + max(0, -(-(small - room) // capacity)))
+    return max(best, large)
+
+
+def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, efforts: tuple[int, ...] = (50, 100, 400),
+                   shares: tuple[float, ...] = (4, 1, 0.25), most_steps: int = 2500) -> list[tuple[int, list[int]]]:
     """Contents of all sequences, as (how many, sizes): the fewest that were found.
 
-    The first incumbent is the best-fit solution.  Bin completion with growing effort replaces
-    it when it needs fewer, until the lower bound (all tokens over ``capacity``) is met.
+    Best-fit solutions are the first incumbents; bin completion with branch and bound then looks for better ones, until
+    the lower bound is met.  As packing is NP-hard, each search ends after ``most_steps`` steps.  The effort depends on
+    the number of different sizes, not of documents.
     """
+    counts = {s: n for s, n in counts.items() if n}
     total = lambda plan: sum(n for n, _ in plan)
-    least = -(-sum(s * n for s, n in counts.items()) // capacity)
+    least = fewest_possible(counts, capacity)
     plan = best_fit(counts, capacity)
     for effort in efforts:
-        if total(plan) == least:
-            break
-        plan = min(plan, complete_sequences(counts, capacity, effort), key=total)
+        if total(plan) > least:
+            plan = min(plan, complete_sequences(counts, capacity, effort), key=total)
+    for share in shares:
+        if total(plan) > least:
+            plan = branch_and_bound(counts, capacity, plan, least, share, most_steps)
     return plan
 
 
+def branch_and_bound(counts: dict[int, int], capacity: int, best: list[tuple[int, list[int]]], least: int, share: float,
+                     most_steps: int, most_open: int = 100) -> list[tuple[int, list[int]]]:
+    """A solution with fewer sequences than ``best``, or ``best`` if none was found.
+
+    Each step completes the largest size left with one of its undominated fillings, repeated as long as all of its sizes
+    last.  A branch ends when its waste leaves no way to need fewer sequences than the incumbent.  A filling with few parts
+    may waste ``share`` times its even part of what the least number of sequences wastes.  The search ends
+    when ``least`` is met or nothing is left to try; only the last ``most_open`` choices stay open, which bounds memory.
+    """
+    tokens = sum(s * n for s, n in counts.items())
+    spare = (sum(n for n, _ in best) - 1) * capacity - tokens  # what a better solution may waste
+    ideal = least * capacity - tokens
+
+    def choices(left: dict[int, int], wasted: int):
+        largest = max(left)
+        even = max(0, ideal - wasted) * capacity / sum(s * n for s, n in left.items())
+        rest = left | {largest: left[largest] - 1}
+        return largest, fillings(capacity - largest, rest, spare - wasted, int(share * even + 0.5))
+
+    path, plan = deque([(0, counts, 0, *choices(counts, 0))], maxlen=most_open), []
+    while path and most_steps:
+        most_steps -= 1
+        depth, left, wasted, largest, options = path[-1]
+        waste, filling, dominated = next(options, (0, None, False))
+        if filling is None:
+            path.pop()
+            continue
+        if dominated or wasted + waste > spare:
+            continue
+        used = Counter([largest, *filling])
+        times = min(left[s] // n for s, n in used.items())
+        if waste:
+            times = min(times, (spare - wasted) // waste)
+        wasted += times * waste
+        left = {s: n - times * used[s] for s, n in left.items() if n > times * used[s]}
+        plan[depth:] = [(times, [largest, *filling])]
+        if left:
+            path.append((depth + 1, left, wasted, *choices(left, wasted)))
+            continue
+        best = list(plan)
+        spare = (sum(n for n, _ in best) - 1) * capacity - tokens
+        if spare < ideal:
+            break
+    return best
+
+
 def complete_sequences(counts: dict[int, int], capacity: int, effort: int) -> list[tuple[int, list[int]]]:
-    """Bin completion: the largest size left is completed by its best filling.
+    """A first solution by completing the largest size left with the best filling found within ``effort`` steps.
 
     The filling is repeated as long as all of its sizes last.  Every step uses up a size, so
     there are at most ``capacity`` kinds of sequences whatever the number of documents.
