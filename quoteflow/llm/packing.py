@@ -343,14 +343,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every row of ``pieces(doc_id, piece, length, ...)`` a place in a sequence.
 
     Adds ``sequence_id`` and ``offset``; places in a sequence are gapless from 0, and all other columns are kept.
+    Input columns with these two names are replaced.
     Only the number of pieces of each length, at most ``capacity`` rows, reaches the driver.
     Pieces of a length are numbered in ``SALTS`` groups, so no group holds a common length
     alone.  An empty table gives an empty result; a length must be from 1 to ``capacity``.
     """
     checkpoint_root(pieces.sparkSession)
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).alias("salt")
-    pieces = pieces.select("*", salt).checkpoint()
-    groups = pieces.groupBy("length", "salt").agg(F.count(F.lit(1)).alias("n"))
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).alias("_salt")
+    pieces = pieces.drop("sequence_id", "offset").select("*", salt).checkpoint()
+    groups = pieces.groupBy("length", "_salt").agg(F.count(F.lit(1)).alias("n"))
     counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs, used, sequence = [], dict.fromkeys(counts, 0), 0
     for times, filling in plan_sequences(counts, capacity):
@@ -362,21 +363,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             offset += copies * size
         sequence += times
     runs = pieces.sparkSession.createDataFrame(
-        runs, "length long, first_rank long, end_rank long, first_sequence long, copies long, first_offset long"
+        runs, "length long, _first_rank long, _end_rank long, _first_sequence long, _copies long, _first_offset long"
     )
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("salt")) - F.col("n")
-    rank = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece")) - 1
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("_salt")) - F.col("n")
+    rank = F.row_number().over(Window.partitionBy("length", "_salt").orderBy("doc_id", "piece")) - 1
     ranked = (
-        pieces.withColumn("rank", rank)
-        .join(groups.select("length", "salt", before.alias("before")), ["length", "salt"])
-        .withColumn("rank", F.col("rank") + F.col("before"))
+        pieces.withColumn("_rank", rank)
+        .join(groups.select("length", "_salt", before.alias("_before")), ["length", "_salt"])
+        .withColumn("_rank", F.col("_rank") + F.col("_before"))
     )
-    place = F.col("rank") - F.col("first_rank")
+    place = F.col("_rank") - F.col("_first_rank")
     # Kinds of sequences follow from the distinct lengths, not the rows: the table of runs stays small.
     return (
         ranked.join(F.broadcast(runs), "length")
-        .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-        .withColumn("sequence_id", F.col("first_sequence") + F.floor(place / F.col("copies")))
-        .withColumn("offset", F.col("first_offset") + F.pmod(place, F.col("copies")) * F.col("length"))
-        .select(*[c for c in pieces.columns if c != "salt"], "sequence_id", "offset")
+        .where((F.col("_rank") >= F.col("_first_rank")) & (F.col("_rank") < F.col("_end_rank")))
+        .withColumn("sequence_id", F.col("_first_sequence") + F.floor(place / F.col("_copies")))
+        .withColumn("offset", F.col("_first_offset") + F.pmod(place, F.col("_copies")) * F.col("length"))
+        .select(*[c for c in pieces.columns if c != "_salt"], "sequence_id", "offset")
     )

@@ -58,3 +58,13 @@ def test_fillings_are_complete_and_marked_if_dominated():
 
 def test_no_sizes_need_no_sequence():
     assert packing.plan_sequences({}) == [] and packing.fewest_possible({}) == 0
+
+
+def test_columns_of_the_input_do_not_disturb_places(spark):
+    rows = [(i, 0, 600 if i % 2 else 400, 7, 7, 7, "x") for i in range(10)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, offset int, rank int, copies int, note string")
+    packed = packing.pack_pieces(pieces)
+    assert packed.columns == ["doc_id", "piece", "length", "rank", "copies", "note", "sequence_id", "offset"]
+    got = packed.toPandas()
+    assert got["sequence_id"].nunique() == 5 and set(got["rank"]) == set(got["copies"]) == {7}
+    assert sorted(got["offset"]) == [0] * 5 + [600] * 5
