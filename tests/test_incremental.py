@@ -236,6 +236,17 @@ def test_a_folder_of_objects_reads_like_the_log_of_writes(spark, tmp_path):
     assert {r.symbol: r.last_ts for r in run.cursors().collect()} == {"AAA": 6, "B R+K.B": 8}
 
 
+def test_files_of_an_object_folder_are_listed_by_tasks(spark, tmp_path):
+    # Made-up objects; the driver mustn't hold a list of files, of which there can be millions.
+    for key in ("AAA/5.json", "AAA/_SUCCESS", "_B/6.json", "CCC/7.json"):
+        (tmp_path / key).parent.mkdir(exist_ok=True)
+        (tmp_path / key).write_text("{}")
+    found = L.read_object_folder(spark, f"file:{tmp_path}", ["AAA", "_B", "without files", "..", "AAA/.", ""])
+    assert not found.inputFiles() and {r.object_key for r in found.collect()} == {"AAA/5.json", "_B/6.json"}
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        L.read_object_folder(spark, f"{tmp_path}/missing", ["AAA"]).collect()
+
+
 def test_landing_store_opens_only_folders_of_wanted_symbols(spark, tmp_path):
     rows = [(*quote(OPENING + n, symbol), f"{symbol}/{n}.json", n, dt.datetime(2024, 1, 2), 0, n) for n, symbol in enumerate("ABAC")]
     columns = RAW_QUOTES.simpleString()[7:-1] + ", object_key string, landed_ts long, timestamp timestamp, partition int, offset long"
