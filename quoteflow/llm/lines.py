@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from .components import merge_join, stored
 
 EDITS = 1
 PARTS = 8
+CROWD = 8
 LEAST_CHARS = 20
 LEAST_COPIES = 5
 LEAST_DOCS = 10
@@ -46,20 +47,13 @@ def segment_keys(line: Column, length: Column, edits: int = EDITS) -> list[tuple
     return found
 
 
-def outer_keys(line: Column, length: Column, edits: int = EDITS, parts: int = PARTS) -> list[Column]:
-    """Keys that hold all of a line but a short stretch: lines that differ only inside that stretch share one.
-
-    There is a key for each of ``parts`` stretches and each length that the other line may have; the end
-    of the line is measured from behind, so an insertion or deletion in the stretch doesn't matter.
-    """
-    found = []
-    for other in range(-edits, edits + 1):
-        for number in range(parts):
-            shorter = F.least(length, length + other)  # both lines of a pair place the stretch by the shorter one
-            start, end = F.floor(shorter * number / parts), F.floor(shorter * (number + 1) / parts)
-            rest = F.right(line, (shorter - end).cast("int"))
-            found.append(F.xxhash64(F.lit(number), shorter, F.greatest(length, length + other), F.substr(line, F.lit(1), start.cast("int")), rest))
-    return found
+def _narrowed(start: Column, end: Column, parts: int = PARTS) -> Column:
+    """The stretch from ``start`` to ``end`` in ``parts`` pieces; one of a single character becomes the gaps on both sides of it."""
+    size = end - start
+    width = F.ceil(size / parts).cast("int")
+    pieces = F.transform(F.sequence(start, end - 1, width), lambda at: F.struct(at.alias("start"), F.least(at + width, end).alias("end")))
+    gaps = F.transform(F.array(start, end), lambda at: F.struct(at.alias("start"), at.alias("end")))
+    return F.when(size > 1, pieces).otherwise(gaps)
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -99,37 +93,62 @@ def _close(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordB
         yield batch.select(["id", "leader"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(keys: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """``(id, leader)``: each line with the first line, by ``place``, under any of its keys, if it is within ``edits``.
+def _met(keyed: DataFrame) -> DataFrame:
+    """``keyed(key, own, ...)`` with the number ``n`` of lines under a key, where one of them can be linked with another."""
+    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own")).where("n > 1 and own").drop("own")
+    return stored(merge_join(keyed, counts, "key"))
 
-    Everything under a key is compared with one line only, so a key that very many lines share costs no more than others.
-    """
-    leaders = keys.groupBy("key").agg(F.min(F.struct("place", "id")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = merge_join(keys.select("key", "id"), leaders.select("key", F.col("first.id").alias("leader")), "key")
-    pairs = pairs.where("id <> leader").select("id", "leader").distinct()
-    both = merge_join(pairs, texts.select("id", F.col("line").alias("x")), "id")
-    both = merge_join(both, texts.select(F.col("id").alias("leader"), F.col("line").alias("y")), "leader")
-    return both.select("id", "leader", "x", "y").mapInArrow(partial(_close, edits=edits), "id long, leader long")
+
+def _pairs(keyed: DataFrame) -> DataFrame:
+    """``(id, leader)`` for lines under one key, the one that comes first as ``leader``; at least one has its ``own`` length there."""
+    own = keyed.where("own").select("key", F.struct("place", "id").alias("a"))
+    both = merge_join(own, keyed.select("key", "own", F.struct("place", "id").alias("b")), "key")
+    both = both.where("a < b or a > b and not own")
+    return both.select(F.greatest("a", "b")["id"].alias("id"), F.least("a", "b")["id"].alias("leader"))
 
 
-def similar_lines(lines: DataFrame, places: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Lines of ``lines(id, line)`` with one that comes first and is within ``edits``: ``(id, leader)``.
+def _crowded_pairs(crowded: DataFrame, texts: DataFrame, crowd: int) -> Iterator[DataFrame]:
+    """Pairs of lines with one edit between them, of which more than ``crowd`` agree outside a stretch.
 
-    ``places(id, place, keys)`` holds each distinct line once, with its segment keys; ``place`` puts them in order.  Lines meet under segments, of which ``edits`` edits leave one intact, and are compared
-    with the first line there.  Those that found none but share a segment with others meet again under keys that hold
-    nearly the whole line.  Only hashes are shuffled for all lines; texts only for those that share a segment.
+    ``crowded(id, place, own, short, start, end)`` says where the edit may be; ``short`` is the length of the shorter line of a
+    pair.  The stretch is narrowed until few lines agree on all the rest, or until only one character or a gap is left
+    and all that agree are linked.
+    """
+    while not crowded.isEmpty():
+        parts = crowded.select("id", "place", "own", "short", F.inline(_narrowed(F.col("start"), F.col("end"))))
+        outside = F.substr("line", F.lit(1), F.col("start")), F.right("line", F.col("short") - F.col("end"))
+        keyed = merge_join(parts.distinct(), texts, "id").withColumn("key", F.xxhash64("short", "start", "end", *outside)).drop("line")
+        keyed = _met(keyed)
+        yield _pairs(keyed.where((F.col("n") <= crowd) | (F.col("start") == F.col("end"))))
+        yield _pairs(keyed.where((F.col("n") > crowd) & (F.col("end") - F.col("start") == 1) & F.col("own")))
+        crowded = keyed.where((F.col("n") > crowd) & (F.col("start") < F.col("end"))).drop("key", "n")
+
+
+def similar_lines(lines: DataFrame, places: DataFrame, edits: int = EDITS, crowd: int = CROWD) -> DataFrame:
+    """All pairs of different lines of ``lines(id, line)`` within ``edits``: ``(id, leader)``, the leader coming first.
+
+    ``places(id, place, keys)`` holds each distinct line once, with its segment keys; ``place`` puts them in order.
+    Lines meet under segments, of which ``edits`` edits leave one intact.  Where more than ``crowd`` share a segment, the place
+    of the edit is narrowed down first, so pairs don't grow with the square of their number.  That needs a single edit;
+    with more, all lines that share a segment are compared.  Only hashes are shuffled for all lines; texts only for those that
+    share a segment.
     """
     checkpoint_root(lines.sparkSession)
-    length = F.char_length("line")
-    keys = places.select("id", "place", F.explode("keys").alias("key")).where("key is not null").distinct()
-    met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    keys = stored(merge_join(keys, met, "key"))
+    owns = F.array(*[F.lit(own) for _, own in segment_keys(F.lit(""), F.lit(0), edits)])
+    keys = places.select("id", "place", F.posexplode("keys").alias("at", "key")).where("key is not null")
+    keys = _met(keys.withColumn("own", owns[F.col("at")]))
     texts = stored(merge_join(lines, keys.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    near = stored(_links(keys, texts, edits))
-    alone = merge_join(texts, near.select("id").distinct(), "id", "left_anti")
-    alone = merge_join(alone, places.select("id", "place"), "id")
-    outer = alone.select("id", "place", F.explode(F.array_distinct(F.array(*outer_keys(F.col("line"), length, edits)))).alias("key"))
-    return near.unionByName(_links(outer, texts, edits))
+    found = [_pairs(keys.where(F.col("n") <= crowd) if edits == 1 else keys)]
+    if edits == 1:
+        many = merge_join(keys.where(F.col("n") > crowd), texts.select("id", F.char_length("line").alias("length")), "id")
+        short = F.col("length") - (~F.col("own")).cast("int")
+        half, first = F.floor(short / 2).cast("int"), F.col("at") % 2 == 0  # the segment that is the same
+        many = many.select("id", "place", "own", short.alias("short"), F.when(first, half).otherwise(0).alias("start"), F.when(first, short).otherwise(half).alias("end"))
+        found += _crowded_pairs(stored(many), texts, crowd)
+    pairs = reduce(DataFrame.unionByName, found).distinct()
+    both = merge_join(pairs, texts.select("id", F.col("line").alias("x")), "id")
+    both = merge_join(both, texts.select(F.col("id").alias("leader"), F.col("line").alias("y")), "leader")
+    return both.select("id", "leader", "x", "y").mapInArrow(partial(_close, edits=edits), "id long, leader long")
 
 
 def repeated_lines(
@@ -138,9 +157,9 @@ def repeated_lines(
     """Numbers of the lines of ``docs(doc_id, text, ...)`` to remove: ``(doc_id, removed)``.
 
     Lines, without space at their ends, are put in order: those with more copies first, then by their first
-    place.  A line belongs to an earlier one within ``edits`` edits that itself belongs to none.  If such a line and all that belong to it have
-    ``least_copies`` places or more, its first place stays and all others go; so nothing goes that isn't within
-    ``edits`` of a line that stays.  Lines under ``least_chars`` characters are only equal to
+    place.  A line belongs to each earlier one within ``edits`` edits that has no earlier one near itself.  If such a line
+    and all that belong to it have ``least_copies`` places or more, its first place stays and all others go; so nothing
+    goes that isn't within ``edits`` of a line that stays.  Lines under ``least_chars`` characters are only equal to
     themselves, and go likewise if ``least_docs`` documents or more have them; a refrain or list in
     one document doesn't count.  Empty lines stay.  Documents without such lines are left out.  Rows that repeat a
     ``doc_id`` are one document: a line number that goes, goes from each.
@@ -153,8 +172,8 @@ def repeated_lines(
     keys = F.array(*[key for key, _ in segment_keys(F.col("line"), F.char_length("line"), edits)]).alias("keys")
     counts = every.where(long).select("id", "doc_id", "at", keys).groupBy("id").agg(F.count(F.lit(1)).alias("n"), first, F.min("keys").alias("keys"))
     counts = stored(counts.select("id", "n", "keys", F.struct(-F.col("n"), "first.doc_id", "first.at").alias("place")))
-    links = stored(similar_lines(every.where(long).select("id", "line"), counts.select("id", "place", "keys"), edits).distinct())
-    # Only a line that belongs to no other keeps its place and others' lines.
+    links = stored(similar_lines(every.where(long).select("id", "line"), counts.select("id", "place", "keys"), edits))
+    # Only a line without an earlier one near it keeps its place and others' lines.
     links = merge_join(links, links.select(F.col("id").alias("leader")).distinct(), "leader", "left_anti")
     sizes = counts.select("id", "n")
     classes = merge_join(links, sizes, "id").select("leader", "id", "n").unionByName(sizes.select(F.col("id").alias("leader"), "id", "n"))

@@ -262,3 +262,21 @@ def test_variants_of_common_lines_equal_a_plain_search(spark):
         elif near[line] & leaders:  # a variant of a line that stays
             leader = min(near[line] & leaders, key=order.index)
             assert counts[leader] + sum(counts[x] for x in order if leader in near[x]) < 5
+
+
+@pytest.mark.parametrize("edits, crowd", [(1, 2), (1, 8), (2, 8)])
+def test_all_pairs_of_similar_lines_are_found(spark, edits, crowd):
+    # Made-up variants of two lines, so that most share a half with many others.
+    rng = np.random.default_rng(edits + crowd)
+    found = {"a line that many have", "another line of theirs", *[f"a line that many hav{c}" for c in "abcdfghijklm"], *[f"a line{c} that many have" for c in "abcdfghijklm"]}
+    while len(found) < 150:
+        line = list(rng.choice(sorted(found)))
+        at = rng.integers(0, len(line))
+        line[at : at + rng.integers(0, 2)] = rng.choice(list("abc"), rng.integers(0, 2))
+        found.add("".join(line))
+    texts = dict(enumerate(sorted(found)))
+    rows = spark.createDataFrame(list(texts.items()), "id long, line string")
+    keys = F.array(*[key for key, _ in lines.segment_keys(F.col("line"), F.char_length("line"), edits)])
+    links = lines.similar_lines(rows, rows.select("id", (-F.col("id")).alias("place"), keys.alias("keys")), edits, crowd).collect()
+    want = [(a, b) for a in texts for b in texts if a < b and lines.within_edits(texts[a], texts[b], edits)]
+    assert sorted((r.id, r.leader) for r in links) == want
