@@ -45,3 +45,12 @@ def test_an_empty_corpus_gives_no_sequences(spark, corpus, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_variants_go_although_a_common_line_stands_before_them(spark):
+    # Made-up lines: the codes DEF and DEG are one edit apart, and ABC, which is more common, is like neither.
+    codes = ["ABC"] * 6 + ["DEF"] * 3 + ["DEG"] * 2
+    rows = [(i, f"own words {i * 7919}\nThis archive was made by machine QRS{code}TU in the cellar of the library", 0) for i, code in enumerate(codes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    left = corpus_pipeline.remove_common_lines(spark, docs, "").collect()
+    assert {r.doc_id for r in left if "archive" in r.text} == {0, 6}
