@@ -91,7 +91,7 @@ def end_to_end_batches(store: TableStore, tracked_symbols: DataFrame, initial_cu
         L.write_landing(L.landing_records(good), store.path("landing"), batch_id=run_id)
         store.append_batch(bad, "undecodable_messages", run_id)
         tagged.unpersist()
-        landed = L.read_landing(batch.sparkSession, store.path("landing")).where(F.col("batch") == run_id)
+        landed = L.read_landing(batch.sparkSession, store.path("landing"), batch_id=run_id)
         run = P.run_load(store, L.last_landed(landed), tracked_symbols, initial_cursors, run_id, typed=True)
         if run.refresh().collect()[0].refresh:
             models.refresh(run.new_raw(), run_id)

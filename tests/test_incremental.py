@@ -256,6 +256,17 @@ def test_landing_store_opens_only_folders_of_wanted_symbols(spark, tmp_path):
     assert "PartitionFilters: [" in (plan := found._jdf.queryExecution().executedPlan().toString()) and "prefix" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_a_landed_batch_is_replaced_and_read_alone(spark, tmp_path):
+    columns = RAW_QUOTES.simpleString()[7:-1] + ", object_key string, landed_ts long, timestamp timestamp, partition int, offset long"
+    for batch, symbols in ((1, "AB"), (2, "AC"), (2, "AD")):
+        rows = [(*quote(OPENING, symbol), f"{symbol}/{batch}.json", batch, dt.datetime(2024, 1, batch), 0, batch) for symbol in symbols]
+        L.write_landing(spark.createDataFrame(rows, columns), f"{tmp_path}/store", batch_id=batch)
+    last = L.read_landing(spark, f"{tmp_path}/store", batch_id=2)
+    assert {(r.object_key, r.batch) for r in last.collect()} == {("A/2.json", 2), ("D/2.json", 2)}
+    assert all("batch=2/prefix=" in file for file in last.inputFiles())
+    assert {r.object_key for r in L.landing_listing(spark, f"{tmp_path}/store").collect()} == {"A/1.json", "B/1.json", "A/2.json", "D/2.json"}
+
+
 def test_recovered_quotes_change_bars_once(spark, data_dir, tmp_path):
     names = ("raw_quotes", "landing_writes", "load_cursors", "tracked_symbols")
     folder = f"{data_dir}/odd"
