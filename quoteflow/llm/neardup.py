@@ -11,8 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-from .components import connected_components, merge_join
+from .components import connected_components, merge_join, stored
 from .words import Words, mix, slices, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -83,14 +82,14 @@ def _confirmed(batches: Iterator[pa.RecordBatch], similarity: tuple[int, int]) -
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def confirm_pairs(pairs: DataFrame, docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
-    """The ``pairs(a, b)`` whose shingle sets are similar enough, by intersection over union.
+def confirm_pairs(pairs: DataFrame, texts: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
+    """The ``pairs(a, b)`` of ``texts(id, text)`` whose shingle sets are similar enough, by intersection over union.
 
-    Sets are built only for documents that are in a pair.
+    Sets are built only for texts that are in a pair.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = merge_join(docs.select(F.col("doc_id").alias("id"), "text"), wanted, "id", "left_semi")
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = merge_join(texts, wanted, "id", "left_semi")
+    kind = texts.schema["id"].dataType.simpleString()
     sets = texts.mapInArrow(_sets, f"id {kind}, shingles binary")
     both = merge_join(pairs, sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     both = merge_join(both, sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
@@ -169,7 +168,7 @@ def post_shingles(texts: DataFrame, similarity: tuple[int, int] = SIMILARITY) ->
     return placed.where((F.col("size") - F.col("place")) * whole >= F.col("size") * part)
 
 
-def _open_pairs(posted: DataFrame, groups: DataFrame, docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+def _open_pairs(posted: DataFrame, groups: DataFrame, texts: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Pairs that may be similar enough but aren't in one component yet.
 
     Only documents that share a posted value with another component are looked at.  In a large
@@ -180,8 +179,8 @@ def _open_pairs(posted: DataFrame, groups: DataFrame, docs: DataFrame, similarit
     """
     part, whole = similarity
     wanted = _open_members(posted, groups).select("id").distinct()
-    texts = merge_join(docs.select(F.col("doc_id").alias("id"), "text"), wanted, "id", "left_semi")
-    members = _open_members(post_shingles(texts, similarity), groups).checkpoint()
+    texts = merge_join(texts, wanted, "id", "left_semi")
+    members = stored(_open_members(post_shingles(texts, similarity), groups))
     others = members.where("component <> main").select(
         F.col("value").alias("v"), F.col("id").alias("a"), F.col("component").alias("of"), F.col("size").alias("s"), F.col("place").alias("p"))
     rest = F.least(F.col("size") - F.col("place"), F.col("s") - F.col("p"))
@@ -206,18 +205,20 @@ def near_duplicates(docs: DataFrame, matches: int = MATCHES, similarity: tuple[i
     nothing.  Rows that repeat a ``doc_id`` count as one document with several texts.  Other
     columns are ignored; an empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = docs.select("doc_id", "text").mapInArrow(
+    signed = stored(docs.select("doc_id", "text").mapInArrow(
         _signatures, f"doc_id {kind}, n_shingles long, print_a long, print_b long, signature array<long>"
-    ).checkpoint()
+    ))
     key = ["print_a", "print_b", "n_shingles"]
-    sets = signed.where("n_shingles > 0").groupBy(*key, "signature").agg(F.min("doc_id").alias("id")).checkpoint()
-    posted = post_rarest(sets, matches).checkpoint()
-    links = confirm_pairs(_leader_pairs(posted, sets).checkpoint(), docs, similarity).checkpoint()
-    groups = connected_components(links).checkpoint()
-    rest = matching_pairs(_open_pairs(posted, groups, docs, similarity), sets, matches).checkpoint()
-    links = links.unionByName(confirm_pairs(rest.select("a", "b"), docs, similarity))
+    sets = stored(signed.where("n_shingles > 0").groupBy(*key, "signature").agg(F.min("doc_id").alias("id")))
+    posted = stored(post_rarest(sets, matches))
+    # Only these can be in a pair, so the other texts are moved just once.
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    texts = stored(merge_join(texts, posted.select("id").distinct(), "id", "left_semi"))
+    links = stored(confirm_pairs(stored(_leader_pairs(posted, sets)), texts, similarity))
+    groups = stored(connected_components(links))
+    rest = stored(matching_pairs(_open_pairs(posted, groups, texts, similarity), sets, matches))
+    links = links.unionByName(confirm_pairs(rest.select("a", "b"), texts, similarity))
     named = merge_join(sets, connected_components(links), "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return merge_join(signed.drop("signature"), named, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

@@ -3,7 +3,9 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quoteflow.llm import chat, contamination, exact, language, lines, neardup, packing, pages, repeats, secrets
-from quoteflow.llm.components import connected_components
+from quoteflow.llm.components import connected_components, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOC = "doc_id long, text string, component long, keep_id string"  # two columns clash with results
@@ -99,6 +101,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     check_near_duplicates(spark, [*ODD, *base, *edited, base[0].upper(), LONG])
 
 
+def test_stored_tables_leave_no_shuffled_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {f.name for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+    before = shuffled()
+    rows = stored(spark.range(1000).repartition(4, "id"))
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:  # files go in the background
+        time.sleep(0.1)
+    assert not shuffled() - before and rows.count() == 1000
+
+
 def test_near_duplicates_in_a_group_of_copies_that_mostly_differ_too_much(spark):
     rng = np.random.default_rng(5)
     copies = []
