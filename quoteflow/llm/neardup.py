@@ -17,8 +17,8 @@ from .words import Words, mix, slices, window_hashes, word_hashes
 SHINGLE = 5
 COORDINATES = 64
 # Two documents with a similarity of 0.75 agree in 48 of 64 coordinates on average, and in fewer
-# than 34 about once in 50,000 cases.
-MATCHES = 34
+# than 28 about once in 40 million cases.
+MATCHES = 28
 SIMILARITY = (75, 100)
 _FACTORS = mix(np.arange(COORDINATES, dtype=np.uint64), 7) | np.uint64(1)
 

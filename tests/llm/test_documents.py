@@ -112,6 +112,12 @@ def test_stored_tables_leave_no_shuffled_files(spark):
     assert not shuffled() - before and rows.count() == 1000
 
 
+def test_near_duplicates_that_agree_in_few_coordinates(spark):
+    # Made-up words, chosen because these two texts agree in only 30 coordinates although 3 of their 4 shingles are the same.
+    words = [f"{w}203850" for w in "one two three four five six seven eight".split()]
+    check_near_duplicates(spark, [" ".join(words), " ".join(words[:-1])])
+
+
 def test_near_duplicates_in_a_group_of_copies_that_mostly_differ_too_much(spark):
     rng = np.random.default_rng(5)
     copies = []
