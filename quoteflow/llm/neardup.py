@@ -97,18 +97,18 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, similarity: tuple[int, int
 
 
 def post_rarest(signed: DataFrame, matches: int = MATCHES) -> DataFrame:
-    """Postings ``(id, value)`` of ``signed(id, signature)`` that meet in every pair with enough matches.
+    """Postings ``(id, shared, value)`` of ``signed(id, signature)`` that meet in every pair with enough matches.
 
     Values that only one document has can't match.  Of the others, documents are posted under
     their rarest ones: if two documents agree in ``matches`` coordinates, those cannot all lie
     beyond the first ``COORDINATES - matches + 1`` of a common order.  Values of widespread passages are
-    skipped this way without losing a pair.
+    skipped this way without losing a pair.  ``shared`` counts the coordinates that others have too.
     """
     values = signed.select("id", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     ranked = merge_join(values, shared, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("found"))
     room = F.greatest(F.size("found") - (matches - 1), F.lit(0))
-    return ranked.select("id", F.explode(F.slice("found", F.lit(1), room)).alias("f")).select("id", "f.value")
+    return ranked.select("id", F.size("found").alias("shared"), F.explode(F.slice("found", F.lit(1), room)).alias("f")).select("id", "shared", "f.value")
 
 
 def matching_pairs(pairs: DataFrame, signed: DataFrame, matches: int = MATCHES) -> DataFrame:
@@ -116,25 +116,30 @@ def matching_pairs(pairs: DataFrame, signed: DataFrame, matches: int = MATCHES)
     agree = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, e: n + e)
     both = merge_join(pairs, signed.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a")
     both = merge_join(both, signed.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
-    return both.withColumn("agree", agree).where(F.col("agree") >= matches).select("a", "b", "agree")
+    return both.withColumn("agree", agree).where(F.col("agree") >= matches).select("a", "b")
 
 
-def _leader_pairs(posted: DataFrame, signed: DataFrame) -> DataFrame:
-    """For each document the leader that agrees most with it, one leader being drawn for each value."""
-    leaders = posted.groupBy("value").agg(F.min_by("id", F.xxhash64("id", "value")).alias("b"))
+def _leader_pairs(posted: DataFrame, signed: DataFrame, matches: int) -> DataFrame:
+    """Pairs of each document with the leaders of the values it is posted under.
+
+    A value is led by the document that shares most coordinates with others.  In a group of edited
+    copies that is the original or the copy nearest to it, which is similar to more of them than any other.
+    """
+    leaders = posted.groupBy("value").agg(F.min(F.struct(-F.col("shared"), "id")).alias("first")).select("value", F.col("first.id").alias("b"))
     pairs = merge_join(posted, leaders, "value").select(F.col("id").alias("a"), "b").where("a <> b")
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    few = counted.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, 4).alias("top"))
-    found = matching_pairs(few.select("a", F.explode("top.b").alias("b")), signed)
-    return found.groupBy("a").agg(F.max_by("b", "agree").alias("b"))
+    return matching_pairs(pairs.distinct(), signed, matches)
+
+
+def _in_components(posted: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings with the component of each document; one without links is its own."""
+    return merge_join(posted, groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _open_members(posted: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings under values that more than one component has, with the largest of them as ``main``."""
-    members = merge_join(posted, groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = members.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("value").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    return merge_join(members, main.drop("parts"), "value")
+def _open_documents(posted: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents posted under values that more than one component has."""
+    members = _in_components(posted, groups)
+    several = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("value")
+    return merge_join(members, several, "value", "left_semi").select("id").distinct()
 
 
 def _listed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,21 +179,36 @@ def _open_pairs(posted: DataFrame, groups: DataFrame, texts: DataFrame, similari
     Only documents that share a posted value with another component are looked at.  In a large
     group of edited copies most of those differ too much from each other, so they are paired by
     their rarest shingles: from the place of the first common one on, both sets must still hold
-    enough.  Under each shingle, members of the largest component are only paired with the
-    others, so a group that is already joined costs nothing however large it is.
+    enough.  A posting that does not hold enough even for the smallest set under its shingle goes
+    before the join.  Members of the largest component are only paired with the others, so a group
+    that is already joined costs nothing however large it is.
     """
     part, whole = similarity
-    wanted = _open_members(posted, groups).select("id").distinct()
-    texts = merge_join(texts, wanted, "id", "left_semi")
-    members = stored(_open_members(post_shingles(texts, similarity), groups))
+    texts = merge_join(texts, _open_documents(posted, groups), "id", "left_semi")
+    members = stored(_in_components(post_shingles(texts, similarity), groups))
+    sizes = members.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"))
+    main = sizes.groupBy("value").agg(
+        F.max_by("component", "n").alias("main"), F.min("least").alias("least"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    enough = lambda rest, size, other: rest * (part + whole) >= (size + other) * part
+    members = stored(merge_join(members, main.drop("parts"), "value").where(enough(F.col("size") - F.col("place"), F.col("size"), F.col("least"))))
     others = members.where("component <> main").select(
         F.col("value").alias("v"), F.col("id").alias("a"), F.col("component").alias("of"), F.col("size").alias("s"), F.col("place").alias("p"))
     rest = F.least(F.col("size") - F.col("place"), F.col("s") - F.col("p"))
-    enough = rest * (part + whole) >= (F.col("size") + F.col("s")) * part
-    found = merge_join(members, others, (F.col("value") == F.col("v")) & (F.col("component") != F.col("of")) & enough)
+    both = (F.col("value") == F.col("v")) & (F.col("component") != F.col("of")) & enough(rest, F.col("size"), F.col("s"))
+    found = merge_join(members, others, both)
     return found.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``groups(id, component)`` after more ``links(a, b)``, of which only those between components count."""
+    for end in ("a", "b"):
+        named = groups.select(F.col("id").alias(end), F.col("component").alias("to"))
+        links = merge_join(links, named, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+    tops = stored(connected_components(links).withColumnRenamed("component", "top"))
+    moved = merge_join(groups, tops.withColumnRenamed("id", "component"), "component", "left").select("id", F.coalesce("top", "component").alias("component"))
+    return moved.unionByName(tops.select("id", F.col("top").alias("component"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, matches: int = MATCHES, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """Groups of near-duplicate documents of ``docs(doc_id, text, ...)``.
 
@@ -197,9 +217,10 @@ def near_duplicates(docs: DataFrame, matches: int = MATCHES, similarity: tuple[i
     (size of its set) and ``component_id``, the smallest ``doc_id`` that links reach.
 
     Equal sets are merged first.  The others are posted under the coordinates of their
-    MinHash signatures and compared where they meet.  A first pass links each document to one other,
-    which joins most of every group; a second pass takes all candidate pairs that are still in
-    different components and whose rarest shingles allow the similarity.  Both confirm links on the full sets.
+    MinHash signatures and compared where they meet.  A first pass links each document to the most
+    central ones it meets, which joins most of every group; a second pass takes all pairs of documents
+    that meet others outside their component and whose rarest shingles allow the similarity.  Both
+    confirm links on the full sets.
 
     A NULL text, an empty one and one without words have no shingles and are linked with
     nothing.  Rows that repeat a ``doc_id`` count as one document with several texts.  Other
@@ -211,15 +232,15 @@ def near_duplicates(docs: DataFrame, matches: int = MATCHES, similarity: tuple[i
     ))
     key = ["print_a", "print_b", "n_shingles"]
     sets = stored(signed.where("n_shingles > 0").groupBy(*key, "signature").agg(F.min("doc_id").alias("id")))
-    posted = stored(post_rarest(sets, matches))
+    posted = stored(post_rarest(sets.where("id is not null"), matches))
     # Only these can be in a pair, so the other texts are moved just once.
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     texts = stored(merge_join(texts, posted.select("id").distinct(), "id", "left_semi"))
-    links = stored(confirm_pairs(stored(_leader_pairs(posted, sets)), texts, similarity))
+    links = confirm_pairs(stored(_leader_pairs(posted, sets, matches)), texts, similarity)
     groups = stored(connected_components(links))
-    rest = stored(matching_pairs(_open_pairs(posted, groups, texts, similarity), sets, matches))
-    links = links.unionByName(confirm_pairs(rest.select("a", "b"), texts, similarity))
-    named = merge_join(sets, connected_components(links), "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
+    rest = stored(_open_pairs(posted, groups, texts, similarity))
+    groups = _joined(groups, stored(confirm_pairs(rest, texts, similarity)))
+    named = merge_join(sets, groups, "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
     return merge_join(signed.drop("signature"), named, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -129,6 +129,21 @@ def test_near_duplicates_in_a_group_of_copies_that_mostly_differ_too_much(spark)
     check_near_duplicates(spark, copies)
 
 
+def test_few_pairs_of_edited_copies_are_left_for_the_second_pass(spark, monkeypatch):
+    # Made-up copies of one text; those with many edits are similar to few others.
+    rng = np.random.default_rng(6)
+    copies = [sentence(0, 150)]
+    for i in range(400):
+        words = copies[0].split()
+        for place in rng.choice(150, rng.integers(1, 8), replace=False):
+            words[place] = rng.choice(["the", f"y{i}"])
+        copies.append(" ".join(words))
+    left, find = [], neardup._open_pairs
+    monkeypatch.setattr(neardup, "_open_pairs", lambda *args: left.append(find(*args)) or left[0])
+    check_near_duplicates(spark, copies)
+    assert left[0].count() < 3 * len(copies)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
