@@ -134,8 +134,8 @@ def train_languages(labelled: DataFrame, vocabulary: str | None = None, max_docs
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, found = _vocabulary(vocabulary), {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+        for part in (part for batch in batches for part in slices(batch)):
+            for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
                 found.setdefault(lang, Counter()).update(encoder.encode(text.lower(), num_threads=1))
         for lang, pieces in found.items():
             yield pa.RecordBatch.from_arrays(

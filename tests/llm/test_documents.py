@@ -4,10 +4,12 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +120,18 @@ def test_near_duplicates_that_agree_in_few_coordinates(spark):
     check_near_duplicates(spark, [" ".join(words), " ".join(words[:-1])])
 
 
+def test_signing_a_full_batch_takes_little_memory():
+    texts = [sentence(i, 400) for i in range(7000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(7000)), "text": texts})
+    assert batch.nbytes > 15_000_000
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in neardup._signatures(iter([batch]))) == 7000
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_duplicates_in_a_group_of_copies_that_mostly_differ_too_much(spark):
     rng = np.random.default_rng(5)
     copies = []
